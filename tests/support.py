@@ -48,7 +48,15 @@ def rows_of(pdf: pd.DataFrame) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, v if not isinstance(v, float) else 0) for v in row)
+    out = []
+    for v in row:
+        if v is None:
+            out.append((0, 0.0, ""))
+        elif isinstance(v, (int, float)) and not isinstance(v, bool):
+            out.append((1, round(float(v), 4), ""))
+        else:
+            out.append((2, 0.0, str(v)))
+    return tuple(out)
 
 
 def same_values(a, b, rel: float = 1e-9, abs_: float = 1e-6) -> bool:
