@@ -44,7 +44,7 @@ def parse_day(c: str | Column, what: str = "day") -> Column:
     instead of loading a wrong or missing value.
     """
     text = _col(c)
-    parsed = F.try_to_date(text, F.lit(DAY_FORMAT))
+    parsed = F.try_to_date(text, DAY_FORMAT)
     valid = parsed.isNotNull() & (F.date_format(parsed, DAY_FORMAT) == text)
     checked = F.when(
         text.isNotNull() & ~valid,
