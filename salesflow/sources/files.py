@@ -45,21 +45,19 @@ def write_json_lines(
     max_records: int | None = None,
     one_folder_per: str | None = None,
     mode: str = "overwrite",
+    drop_folder_column: bool = False,
 ) -> None:
     """Write JSON Lines, every field present (nulls written as null).
 
     ``max_records`` caps the rows of each file.  ``one_folder_per`` names a column
     whose values each get their own folder holding one file, the shape of
-    delivered batch files; the column stays inside the records.
+    delivered batch files; the column stays inside the records unless
+    ``drop_folder_column``.
     """
-    writer_df = df
-    writer = None
+    writer = df.write
     if one_folder_per:
-        key = f"_{one_folder_per}_folder"
-        writer_df = df.withColumn(key, F.col(one_folder_per)).repartition(key)
-        writer = writer_df.write.partitionBy(key)
-    else:
-        writer = writer_df.write
+        key = one_folder_per if drop_folder_column else f"_{one_folder_per}_folder"
+        writer = df.withColumn(key, F.col(one_folder_per)).repartition(key).write.partitionBy(key)
     writer = writer.mode(mode).option("ignoreNullFields", "false")
     if max_records:
         writer = writer.option("maxRecordsPerFile", int(max_records))
