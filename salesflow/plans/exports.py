@@ -27,6 +27,17 @@ SALES_COLUMNS = [c.strip().split(" ")[0] for c in SCHEMAS["transactions"].split(
 ROWS_PER_FILE = 100_000
 
 
+TRANSACTIONS_JSONL_EXPORT_SQL = """
+SELECT transaction_id, customer_id, product_id, region_id, quantity, amount,
+       strftime(ts, '%Y-%m-%d') AS ts, year, month, batch_file
+FROM transactions
+"""
+PRODUCTS_CSV_ROUND_TRIP_SQL = "SELECT * FROM products"
+PRODUCTS_JSON_ARRAY_EXPORT_SQL = "SELECT * FROM products"
+CUSTOMERS_CSV_EXPORT_SQL = "SELECT * FROM customers"
+TRANSACTIONS_PARQUET_BATCHES_SQL = "SELECT * FROM transactions"
+
+
 def sales_as_text(sales: DataFrame) -> DataFrame:
     """Sales with the day as ``yyyy-MM-dd`` text, the JSON Lines exchange shape."""
     return sales.withColumn("ts", day_text("ts"))

@@ -15,12 +15,36 @@ from salesflow.operators.profile import (
     footprint,
     narrowing_plan,
     row_counts,
+    WIDTHS,
 )
-from salesflow.sources.tables import TABLES, load
+from salesflow.sources.tables import SCHEMAS, TABLES, load
 
 SALES_INTEGER_COLUMNS = ["customer_id", "product_id", "region_id", "quantity", "year", "month"]
 
 
+def _sales_fields() -> list[tuple[str, str]]:
+    return [tuple(part.strip().split(" ")) for part in SCHEMAS["transactions"].split(",")]
+
+
+COMPLETENESS_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS column_name, '{kind}' AS data_type, count(*) AS row_count, "
+    + (f"count(CASE WHEN isnan({name}) THEN NULL ELSE {name} END)" if kind in ("float", "double") else f"count({name})")
+    + " AS non_null_count FROM transactions"
+    for name, kind in _sales_fields()
+)
+
+COLUMN_FOOTPRINT_SQL = (
+    "WITH b AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{name}' AS column_name, CAST("
+        + (f"coalesce(sum(octet_length(encode({name}))), 0)" if kind == "string" else f"count({name}) * {WIDTHS[kind]}")
+        + f" AS BIGINT) AS bytes FROM transactions"
+        for name, kind in _sales_fields()
+    )
+    + ") SELECT column_name, bytes FROM b UNION ALL SELECT NULL, CAST(sum(bytes) AS BIGINT) FROM b"
+)
+
+
 def completeness_profile(spark: SparkSession, root: str) -> DataFrame:
     """Type, row count and present-value count of every sales column."""
     return completeness(load(spark, root, "transactions"))

@@ -25,6 +25,21 @@ def repeated_transaction_ids(spark: SparkSession, root: str) -> DataFrame:
     return repeated_keys(load(spark, root, "transactions"), "transaction_id", "batch_file", "amount")
 
 
+TRANSACTIONS_LATEST_BY_ID_SQL = """
+SELECT transaction_id, customer_id, product_id, region_id, quantity, amount, ts, year, month, batch_file
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY transaction_id
+    ORDER BY batch_file DESC,
+             CASE WHEN amount IS NULL THEN 2 WHEN isnan(amount) THEN 1 ELSE 0 END,
+             CASE WHEN isnan(amount) THEN NULL ELSE amount END ASC,
+             customer_id DESC NULLS LAST, product_id DESC NULLS LAST, region_id DESC NULLS LAST,
+             quantity DESC NULLS LAST, ts DESC NULLS LAST, year DESC NULLS LAST, month DESC NULLS LAST) AS rn
+  FROM transactions
+) WHERE rn = 1
+"""
+
+
 def merge_latest(sales: DataFrame) -> DataFrame:
     """One current row per transaction id: the copy from the latest delivery file wins.
 

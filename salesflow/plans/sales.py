@@ -219,6 +219,7 @@ WITH per AS (
 SELECT r.product_id, p.product_name, p.category, r.revenue, r.units, r.rank
 FROM ranked r LEFT JOIN products p ON r.product_id = p.product_id
 WHERE r.rank <= 10
+ORDER BY r.rank
 """
 
 
