@@ -31,12 +31,34 @@ def write_csv(df: DataFrame, path: str, day_format: str | None = None, mode: str
     writer.csv(path)
 
 
+# A quoted empty field ("") is read as this marker, then restored to an empty
+# string, so that it stays distinct from an unquoted empty field (null).
+_EMPTY_MARK = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: str | StructType, day_format: str | None = None) -> DataFrame:
-    """Read CSV written by :func:`write_csv`, failing on malformed records."""
-    reader = spark.read.schema(schema).options(**_CSV).option("multiLine", "true").option("mode", "FAILFAST")
+    """Read CSV written by :func:`write_csv`, failing on malformed records.
+
+    Unquoted empty fields are null and quoted empty fields are empty strings.
+    """
+    reader = (
+        spark.read.schema(schema)
+        .options(**_CSV)
+        .option("multiLine", "true")
+        .option("mode", "FAILFAST")
+        .option("emptyValue", _EMPTY_MARK)
+    )
     if day_format:
         reader = reader.option("timestampNTZFormat", day_format).option("timestampFormat", day_format)
-    return reader.csv(path)
+    df = reader.csv(path)
+    return df.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if f.dataType.simpleString() == "string"
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
 
 
 def write_json_lines(

@@ -1,0 +1,73 @@
+"""Each table-reading job equals its reference SQL (run in DuckDB) on the
+sf0.01 tables and on the odd tables (nulls, repeated rows, repeated keys)."""
+
+import pytest
+
+from salesflow.plans import daily_units, exports, order_lines, orders, profiling, quality, sales, star
+from tests.support import assert_same_rows, data_dir, duck
+
+CASES = [
+    (sales, "region_category_totals"),
+    (sales, "monthly_region_revenue"),
+    (sales, "monthly_transaction_totals"),
+    (sales, "supplier_revenue"),
+    (sales, "loyalty_tier_revenue"),
+    (sales, "product_totals"),
+    (sales, "customer_totals"),
+    (sales, "top_products_revenue"),
+    (quality, "repeated_transaction_ids"),
+    (quality, "orphan_fact_keys"),
+    (quality, "amount_mismatch_check"),
+    (quality, "product_price_lookup"),
+    (quality, "transactions_latest_by_id"),
+    (profiling, "narrow_integer_columns"),
+    (profiling, "category_dictionary"),
+    (profiling, "table_row_counts"),
+    (profiling, "completeness_profile"),
+    (profiling, "column_footprint"),
+    (daily_units, "mask_first_units"),
+    (daily_units, "impute_units_mean"),
+    (daily_units, "dedup_daily_reports"),
+    (daily_units, "label_price_lookup"),
+    (daily_units, "daily_units_clean"),
+    (daily_units, "units_per_label"),
+    (daily_units, "best_worst_label"),
+    (daily_units, "daily_mean_units"),
+    (daily_units, "describe_daily_units"),
+    (order_lines, "monthly_profit_quantity"),
+    (order_lines, "subcategory_ranking"),
+    (order_lines, "earliest_orders"),
+    (order_lines, "subcategory_category_lookup"),
+    (order_lines, "district_geo_lookup"),
+    (order_lines, "ship_delay_by_subcategory"),
+    (order_lines, "regional_report"),
+    (orders, "order_enrichment"),
+    (orders, "zone_segment_order_value"),
+    (star, "category_revenue"),
+    (star, "region_year_revenue"),
+    (exports, "transactions_jsonl_export"),
+    (exports, "products_csv_round_trip"),
+    (exports, "products_json_array_export"),
+    (exports, "customers_csv_export"),
+    (exports, "transactions_parquet_batches"),
+]
+ORDERED = {"subcategory_ranking", "category_revenue", "region_year_revenue", "top_products_revenue"}
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+@pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
+def test_job_equals_reference_sql(spark, module, name, dataset):
+    root = data_dir(dataset)
+    got = getattr(module, name)(spark, root)
+    expected = duck(getattr(module, name.upper() + "_SQL"), root)
+    assert_same_rows(got, expected, ordered=name in ORDERED)
+
+
+def test_ordered_outputs_keep_their_order(spark):
+    root = data_dir("sf0.01")
+    got = order_lines.earliest_orders(spark, root).toPandas()
+    dates = list(got.order_date)
+    assert dates == sorted(dates)
+    enriched = orders.order_enrichment(spark, root).select("ts").toPandas().ts.tolist()
+    present = [d for d in enriched if d is not None and d == d]
+    assert present == sorted(present)
