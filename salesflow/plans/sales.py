@@ -245,3 +245,78 @@ def top_products_revenue(spark: SparkSession, root: str, k: int = 10) -> DataFra
         )
         .orderBy("rank")
     )
+
+
+REGION_REVENUE_SHARE_SQL = """
+WITH per AS (
+  SELECT r.region_name, count(*) AS transactions,
+         sum(CASE WHEN isnan(t.amount) THEN NULL ELSE CAST(t.amount AS DOUBLE) END) AS revenue
+  FROM transactions t LEFT JOIN regions r ON t.region_id = r.region_id
+  GROUP BY r.region_name
+)
+SELECT region_name, transactions, revenue, revenue / (SELECT sum(revenue) FROM per) AS revenue_share FROM per
+"""
+
+
+def region_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, revenue and share of all revenue per region name (null for unknown regions).
+
+    The shares add up to 1; the total is a scalar subquery over the per-region
+    result, so it costs no second pass over the sales.
+    """
+    partial = _partial(_sales(spark, root), "region_id")
+    regions = broadcast_if_small(load(spark, root, "regions").select("region_id", "region_name"))
+    per = (
+        partial.join(regions, "region_id", "left")
+        .groupBy("region_name")
+        .agg(F.sum("_n").alias("transactions"), F.sum("_revenue").alias("revenue"))
+    )
+    total = per.agg(F.sum("revenue")).scalar()
+    return per.withColumn("revenue_share", F.col("revenue") / total)
+
+
+MONTHLY_CATEGORY_REVENUE_SQL = """
+SELECT p.category, CAST(date_trunc('month', t.ts) AS DATE) AS month, count(*) AS transactions,
+       sum(CASE WHEN isnan(t.amount) THEN NULL ELSE CAST(t.amount AS DOUBLE) END) AS revenue
+FROM transactions t LEFT JOIN products p ON t.product_id = p.product_id
+WHERE t.ts IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def monthly_category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Sales count and revenue per product category and calendar month of sale."""
+    sales = _sales(spark, root).where(F.col("ts").isNotNull())
+    partial = _partial(sales, "product_id", month_start("ts").alias("month"))
+    products = broadcast_if_small(load(spark, root, "products").select("product_id", "category"))
+    return (
+        partial.join(products, "product_id", "left")
+        .groupBy("category", "month")
+        .agg(F.sum("_n").alias("transactions"), F.sum("_revenue").alias("revenue"))
+    )
+
+
+CUSTOMER_RECENCY_SQL = """
+SELECT customer_id, count(*) AS purchases,
+       sum(CASE WHEN isnan(amount) THEN NULL ELSE CAST(amount AS DOUBLE) END) AS spend,
+       max(ts) AS last_day,
+       CAST(date_diff('day', max(ts), (SELECT max(ts) FROM transactions)) AS INTEGER) AS days_since_last
+FROM transactions WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+
+def customer_recency(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: purchases, spend, last purchase day and days from it to the
+    latest sale day in the table (null when the customer has no dated sale)."""
+    sales = _sales(spark, root)
+    latest = sales.agg(F.max("ts")).scalar()
+    return (
+        sales.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("purchases"),
+            F.sum(present("amount")).alias("spend"),
+            F.max("ts").alias("last_day"),
+        )
+        .withColumn("days_since_last", F.datediff(latest, F.col("last_day")))
+    )

@@ -15,6 +15,9 @@ CASES = [
     (sales, "product_totals"),
     (sales, "customer_totals"),
     (sales, "top_products_revenue"),
+    (sales, "region_revenue_share"),
+    (sales, "monthly_category_revenue"),
+    (sales, "customer_recency"),
     (quality, "repeated_transaction_ids"),
     (quality, "orphan_fact_keys"),
     (quality, "amount_mismatch_check"),
