@@ -16,9 +16,19 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast of ``df`` only if it holds at most ``max_rows`` rows."""
-    rows = df.limit(max_rows + 1).count()
+def broadcast_if_small(
+    df: DataFrame,
+    max_rows: int = BROADCAST_MAX_ROWS,
+    bounded_by: DataFrame | None = None,
+) -> DataFrame:
+    """Hint a broadcast of ``df`` only if it holds at most ``max_rows`` rows.
+
+    ``bounded_by`` is a cheaper frame with at least as many rows as ``df`` (for
+    example the raw table behind an aggregate of it); counting it instead
+    avoids computing ``df`` twice.
+    """
+    probe = df if bounded_by is None else bounded_by
+    rows = probe.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
 
 
@@ -58,7 +68,7 @@ def unique_lookup(
         )
     )
     joined = fact.join(
-        broadcast_if_small(checked, max_broadcast_rows),
+        broadcast_if_small(checked, max_broadcast_rows, bounded_by=dim),
         F.col(fact_key) == F.col("_lookup_key"),
         "left",
     ).drop("_lookup_key")

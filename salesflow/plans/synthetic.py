@@ -58,7 +58,7 @@ def draw_keys(
     numbered = with_ordinal(keys, [F.col(key).asc()], f"_{key}_n", start=0)
     size = keys.agg(F.count(F.lit(1))).scalar()
     drawn = facts.withColumn(f"_{key}_n", F.floor(uniform(seed, key, F.col(row_id)) * size).cast("long"))
-    return drawn.join(broadcast_if_small(numbered), f"_{key}_n", "inner").drop(f"_{key}_n")
+    return drawn.join(broadcast_if_small(numbered, bounded_by=keys), f"_{key}_n", "inner").drop(f"_{key}_n")
 
 
 def synthesize_transactions(
@@ -115,7 +115,7 @@ def dataset_build(
     )
     write_parquet(facts.drop("id"), f"{out}/parquet/transactions_batch.parquet", max_records=batch_size)
     batches = sales_as_text(facts).withColumn("batch", F.floor(F.col("id") / int(batch_size))).drop("id")
-    write_json_lines(batches, f"{out}/json", one_folder_per="batch", drop_folder_column=True)
+    write_json_lines(batches, f"{out}/json", max_records=batch_size, one_folder_per="batch", drop_folder_column=True)
     return spark.read.parquet(f"{out}/parquet/transactions_batch.parquet")
 
 
@@ -178,9 +178,9 @@ def synthetic_order_lines(spark: SparkSession, root: str, rows: int = 100_000, s
     per_area = with_ordinal(districts, [F.col("district").asc()], "_d", group="area", start=0)
     area_sizes = districts.groupBy("area").agg(F.count(F.lit(1)).alias("_k"))
     facts = draw_keys(spark.range(int(rows)), areas, "area", seed)
-    facts = facts.join(broadcast_if_small(area_sizes), "area", "inner")
+    facts = facts.join(broadcast_if_small(area_sizes, bounded_by=districts), "area", "inner")
     facts = facts.withColumn("_d", F.floor(uniform(seed, "district", F.col("id")) * F.col("_k")).cast("long"))
-    facts = facts.join(broadcast_if_small(per_area), ["area", "_d"], "inner")
+    facts = facts.join(broadcast_if_small(per_area, bounded_by=districts), ["area", "_d"], "inner")
     i = F.col("id")
     order_date = F.date_add(_day("2025-01-01"), uniform_int(seed, "order_date", i, 0, 365).cast("int"))
     ship_date = F.date_add(order_date, uniform_int(seed, "ship_days", i, 1, 5).cast("int"))

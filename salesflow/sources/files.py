@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from salesflow.operators.joins import broadcast_if_small
+
 # Standard CSV: a quote inside a value is doubled, nothing is trimmed, and a
 # quoted value may span lines.
 _CSV = {
@@ -71,15 +73,31 @@ def write_json_lines(
 ) -> None:
     """Write JSON Lines, every field present (nulls written as null).
 
-    ``max_records`` caps the rows of each file.  ``one_folder_per`` names a column
-    whose values each get their own folder holding one file, the shape of
-    delivered batch files; the column stays inside the records unless
-    ``drop_folder_column``.
+    ``max_records`` caps the rows of each file.  ``one_folder_per`` names a
+    column whose values each get their own folder, the shape of delivered
+    batch files; the column stays inside the records unless
+    ``drop_folder_column``.  A value's rows are written by one task, so its
+    folder holds one file, unless it has more than ``max_records`` rows: such
+    a hot value is split over ``ceil(rows / max_records)`` tasks and files
+    instead of funnelling into one task.
     """
     writer = df.write
     if one_folder_per:
         key = one_folder_per if drop_folder_column else f"_{one_folder_per}_folder"
-        writer = df.withColumn(key, F.col(one_folder_per)).repartition(key).write.partitionBy(key)
+        keyed = df.withColumn(key, F.col(one_folder_per))
+        if max_records:
+            sizes = keyed.groupBy(key).agg(
+                F.greatest(F.ceil(F.count(F.lit(1)) / int(max_records)), F.lit(1)).alias("_pieces")
+            )
+            keyed = (
+                keyed.join(broadcast_if_small(sizes), key, "left")
+                .withColumn("_piece", F.pmod(F.monotonically_increasing_id(), F.col("_pieces")))
+                .repartition(key, "_piece")
+                .drop("_pieces", "_piece")
+            )
+        else:
+            keyed = keyed.repartition(key)
+        writer = keyed.write.partitionBy(key)
     writer = writer.mode(mode).option("ignoreNullFields", "false")
     if max_records:
         writer = writer.option("maxRecordsPerFile", int(max_records))
@@ -102,14 +120,15 @@ def read_json_lines(spark: SparkSession, path: str, schema: str | StructType) ->
 def write_json_array(df: DataFrame, path: str, records_per_file: int = 100_000) -> None:
     """Write ``df`` as JSON documents that each hold one array of records.
 
-    Records are spread over ``ceil(rows / records_per_file)`` shards by a hash of
-    the whole record; each shard is one file, so no task ever holds more than
-    about one shard.  Nulls are written as null.
+    Records are dealt round-robin (by row position, so identical records
+    spread too) over ``ceil(rows / records_per_file)`` shards; each shard is one
+    file, so no task ever holds more than about one shard.  Nulls are written
+    as null.
     """
     cols = df.columns
     shards = df.select(F.greatest(F.ceil(F.count(F.lit(1)) / records_per_file), F.lit(1)).alias("n")).scalar()
     records = df.select(
-        F.pmod(F.xxhash64(*cols), shards).alias("_shard"),
+        F.pmod(F.monotonically_increasing_id(), shards).alias("_shard"),
         F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("_record"),
     )
     documents = records.groupBy("_shard").agg(

@@ -142,3 +142,24 @@ def test_monitor_restart_counts_each_file_once(spark, tmp_path):
 def test_monitor_fails_on_missing_folder(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
         sales_stream(spark, str(tmp_path / "missing"))
+
+
+def test_hot_folder_value_is_split_over_files(spark, tmp_path):
+    rows = [("hot", i) for i in range(25)] + [("cold", 1)]
+    df = spark.createDataFrame(rows, "file string, n bigint")
+    out = str(tmp_path / "split")
+    write_json_lines(df, out, max_records=10, one_folder_per="file")
+    per_file = spark.read.text(out).groupBy(F.input_file_name().alias("f")).count().collect()
+    assert max(r["count"] for r in per_file) <= 10
+    assert sum(1 for r in per_file if "hot" in r.f) >= 3
+    assert sum(1 for r in per_file if "cold" in r.f) == 1
+    back = read_json_lines(spark, out, "file string, n bigint")
+    assert _rows(back) == _rows(df)
+
+
+def test_json_array_spreads_identical_records(spark, tmp_path):
+    df = spark.createDataFrame([(1, "same")] * 9, "id bigint, name string")
+    write_json_array(df, str(tmp_path / "dups"), records_per_file=3)
+    texts = spark.read.text(str(tmp_path / "dups"), wholetext=True).collect()
+    assert len(texts) == 3
+    assert read_json_array(spark, str(tmp_path / "dups"), "id bigint, name string").count() == 9
