@@ -56,3 +56,10 @@ def region_means(sales: DataFrame) -> DataFrame:
 def mean_amount_per_region(spark: SparkSession, folder: str) -> DataFrame:
     """Mean sale amount per region id over every file of a delivery folder."""
     return region_means(delivered_sales(spark, folder))
+
+
+def reconcile_delivery(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Per-file totals with the grand total, and the mean amount per region, from
+    one read of the delivery folder."""
+    sales = delivered_sales(spark, folder)
+    return {"files": reconcile_files(sales), "region_means": region_means(sales)}

@@ -5,6 +5,7 @@ from salesflow.sources.files import (
     read_fact_files,
     read_json_array,
     read_json_lines,
+    read_parquet_nanos,
     write_csv,
     write_json_array,
     write_json_lines,
@@ -19,6 +20,7 @@ __all__ = [
     "read_fact_files",
     "read_json_array",
     "read_json_lines",
+    "read_parquet_nanos",
     "write_csv",
     "write_json_array",
     "write_json_lines",

@@ -104,17 +104,18 @@ def write_json_lines(
     writer.json(path)
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Read JSON Lines with a declared schema; a malformed line fails the job.
+def read_json_lines(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
+    """Read JSON Lines; a malformed line fails the job.
 
-    Files are found in sub-folders too, and folder names never become columns.
+    Pass the declared ``schema`` whenever it is known: without one Spark infers
+    it, which costs a full extra pass and may type a column differently from
+    one delivery to the next.  Files are found in sub-folders too, and folder
+    names never become columns.
     """
-    return (
-        spark.read.schema(schema)
-        .option("mode", "FAILFAST")
-        .option("recursiveFileLookup", "true")
-        .json(path)
-    )
+    reader = spark.read.option("mode", "FAILFAST").option("recursiveFileLookup", "true")
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)
 
 
 def write_json_array(df: DataFrame, path: str, records_per_file: int = 100_000) -> None:
@@ -177,3 +178,27 @@ def read_fact_files(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
     Dimension files that sit beside the facts are never opened.
     """
     return spark.read.parquet(f"{folder.rstrip('/')}/{prefix}*")
+
+
+NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
+
+
+def read_parquet_nanos(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Read Parquet whose ``columns`` hold nanosecond timestamps (as pandas writes them).
+
+    Spark reads nanosecond timestamps only as raw longs, so this turns on
+    ``spark.sql.legacy.parquet.nanosAsLong`` for the session and converts each
+    listed column to a zone-less ``timestamp_ntz`` (sub-microsecond digits are
+    dropped).  No time zone is involved.
+    """
+    spark.conf.set(NANOS_AS_LONG, "true")
+    df = spark.read.parquet(path)
+    epoch = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    return df.select(
+        *[
+            F.timestamp_add("MICROSECOND", F.floor(F.col(c) / 1000).cast("long"), epoch).alias(c)
+            if c in columns
+            else F.col(c)
+            for c in df.columns
+        ]
+    )

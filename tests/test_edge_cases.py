@@ -161,3 +161,32 @@ def test_day_text_parsing_rejects_bad_text(spark):
     bad = spark.createDataFrame([("2021-13-45",)], "t string").select(parse_day("t").alias("d"))
     with pytest.raises(Exception, match="invalid"):
         bad.collect()
+
+
+def test_nanosecond_parquet_timestamps_load_as_days(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from salesflow.sources.files import NANOS_AS_LONG, read_parquet_nanos
+
+    path = str(tmp_path / "ns.parquet")
+    stamps = pa.array([1577836800000000000, None], type=pa.timestamp("ns"))
+    pq.write_table(pa.table({"id": [1, 2], "ts": stamps}), path)
+    try:
+        df = read_parquet_nanos(spark, path, ["ts"])
+        assert dict(df.collect()) == {1: D(2020, 1, 1), 2: None}
+        assert df.schema["ts"].dataType.simpleString() == "timestamp_ntz"
+    finally:
+        spark.conf.unset(NANOS_AS_LONG)
+
+
+def test_synthetic_dimensions_follow_their_distributions(spark):
+    from salesflow.plans.synthetic import synthesize_dimensions
+
+    dims = synthesize_dimensions(spark, products=4000, customers=20000)
+    tiers = {r.loyalty_tier: r["count"] for r in dims["customers"].groupBy("loyalty_tier").count().collect()}
+    assert abs(tiers["bronze"] / 20000 - 0.6) < 0.02 and abs(tiers["platinum"] / 20000 - 0.05) < 0.01
+    median = dims["products"].agg(F.percentile("price", 0.5)).first()[0]
+    assert 16 < median < 24
+    assert dims["products"].where(F.col("price") <= 0).count() == 0
+    assert dims["regions"].count() == 5

@@ -163,3 +163,18 @@ def test_json_array_spreads_identical_records(spark, tmp_path):
     texts = spark.read.text(str(tmp_path / "dups"), wholetext=True).collect()
     assert len(texts) == 3
     assert read_json_array(spark, str(tmp_path / "dups"), "id bigint, name string").count() == 9
+
+
+def test_json_lines_schema_inference_when_no_schema(spark, tmp_path):
+    df = spark.createDataFrame([(1, "a", 2.5)], "id bigint, name string, v double")
+    write_json_lines(df, str(tmp_path / "inf"))
+    back = read_json_lines(spark, str(tmp_path / "inf"))
+    assert sorted(back.columns) == ["id", "name", "v"]
+    assert back.first().asDict() == {"id": 1, "name": "a", "v": 2.5}
+
+
+def test_reconcile_delivery_side_output(spark, tmp_path):
+    sales = _sales(spark).withColumn("region_id", F.col("region_id").cast("bigint"))
+    write_json_lines(sales, str(tmp_path / "in"), one_folder_per="batch_file")
+    out = deliveries.reconcile_delivery(spark, str(tmp_path / "in"))
+    assert {r.region_id: r.mean_amount for r in out["region_means"].collect()} == {1: 1.75, 2: 3.0}
