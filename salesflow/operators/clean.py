@@ -1,17 +1,18 @@
 """Cleaning operators: injected gaps, mean imputation and keyed deduplication.
 
 Spark rows have no inherent order, so every "first" here is defined by an
-explicit, unique ordering column.  Deduplication and version merging are
-aggregations (``min``/``max`` of a struct led by the ordering keys) rather
-than windows: partial aggregation collapses repeated keys before the shuffle,
-so a key that holds a third of the rows still costs one small group per task.
+explicit ordering, completed by every other column so that ties resolve the
+same way on every run.  Deduplication and version merging keep the first row
+per key with ``row_number() == 1``, which Spark plans as a top-1 per key inside
+each task before the shuffle (a partial window group limit) and again after
+it: a key that holds a third of all rows still sends one row per task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.functions.numeric import present, round_half_even
@@ -43,6 +44,11 @@ def impute_mean(df: DataFrame, columns: Sequence[str], scale: int | None = 2) ->
     return out
 
 
+def _first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn("_first_rank", rank).where(F.col("_first_rank") == 1).drop("_first_rank")
+
+
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the whole row that sorts first by ``order_by``.
 
@@ -50,8 +56,8 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> D
     report id); remaining columns break any tie, so the result is deterministic.
     """
     rest = [c for c in df.columns if c not in keys and c not in order_by]
-    best = F.min(F.struct(*[F.col(c) for c in order_by], *[F.col(c) for c in rest])).alias("_first")
-    return df.groupBy(*keys).agg(best).select(*keys, "_first.*").select(*df.columns)
+    order = [F.col(c).asc_nulls_last() for c in order_by] + [F.col(c).asc_nulls_last() for c in rest]
+    return _first_per_key(df, keys, order)
 
 
 def latest_version(
@@ -65,28 +71,20 @@ def latest_version(
     The survivor has the greatest ``version`` (for example the delivery file,
     whose names sort in arrival order); among rows of that version the smallest
     ``prefer_small`` wins, NaN counting above every number and null last; the
-    remaining columns break any further tie.  Exact repeats collapse.
+    remaining columns (largest first) break any further tie.  Exact repeats
+    collapse.
     """
     value = F.col(prefer_small)
-    missing_rank = (
-        F.when(value.isNull(), F.lit(0)).when(F.isnan(value), F.lit(1)).otherwise(F.lit(2))
-    )
-    smaller_first = F.when(value.isNotNull() & ~F.isnan(value), -value.cast("double"))
-    rest = [c for c in df.columns if c not in (key, version)]
-    newest = F.max(
-        F.struct(
-            F.col(version).alias("_v"),
-            missing_rank.alias("_m"),
-            smaller_first.alias("_s"),
-            *[F.col(c) for c in rest],
-        )
-    ).alias("_latest")
-    merged = df.groupBy(key).agg(newest)
-    return merged.select(
-        F.col(key),
-        F.col("_latest._v").alias(version),
-        *[F.col(f"_latest.{c}").alias(c) for c in rest],
-    ).select(*df.columns)
+    missing_last = F.when(value.isNull(), F.lit(2)).when(F.isnan(value), F.lit(1)).otherwise(F.lit(0))
+    number = F.when(~F.isnan(value), value)
+    rest = [c for c in df.columns if c not in (key, version, prefer_small)]
+    order = [
+        F.col(version).desc_nulls_last(),
+        missing_last.asc(),
+        number.asc_nulls_last(),
+        *[F.col(c).desc_nulls_last() for c in rest],
+    ]
+    return _first_per_key(df, [key], order)
 
 
 def measure(c: str | Column) -> Column:

@@ -12,18 +12,18 @@ from salesflow.functions.numeric import present
 def repeated_keys(df: DataFrame, key: str, file_col: str, value_col: str) -> DataFrame:
     """Keys held by more than one row: copies, distinct files and distinct values.
 
-    Null values are not counted and all NaN values count as one.  Distinct
-    counts are planned as pre-aggregations on (key, file) and (key, value), so
-    a key with a huge number of identical copies is collapsed map-side.
+    Null values are not counted and all NaN values count as one.  Most keys
+    occur once, so the job first counts rows per key (a shuffle of the key
+    alone), keeps only the rows of repeated keys, and computes the exact
+    distinct counts on those.  A key with a huge number of identical copies is
+    collapsed map-side by the distinct pre-aggregations.
     """
-    return (
-        df.groupBy(key)
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct(F.col(file_col)).alias("files"),
-            F.count_distinct(F.col(value_col)).alias("distinct_amounts"),
-        )
-        .where(F.col("copies") > 1)
+    copies = df.groupBy(key).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    repeated = df.select(key, file_col, value_col).join(copies, key, "inner")
+    return repeated.groupBy(key).agg(
+        F.max("copies").alias("copies"),
+        F.count_distinct(F.col(file_col)).alias("files"),
+        F.count_distinct(F.col(value_col)).alias("distinct_amounts"),
     )
 
 

@@ -32,7 +32,7 @@ FROM (
     PARTITION BY transaction_id
     ORDER BY batch_file DESC,
              CASE WHEN amount IS NULL THEN 2 WHEN isnan(amount) THEN 1 ELSE 0 END,
-             CASE WHEN isnan(amount) THEN NULL ELSE amount END ASC,
+             CASE WHEN isnan(amount) THEN NULL ELSE amount END ASC NULLS LAST,
              customer_id DESC NULLS LAST, product_id DESC NULLS LAST, region_id DESC NULLS LAST,
              quantity DESC NULLS LAST, ts DESC NULLS LAST, year DESC NULLS LAST, month DESC NULLS LAST) AS rn
   FROM transactions

@@ -21,12 +21,14 @@ def build_session(
     master: str | None = None,
     shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
+    driver_memory: str | None = None,
 ) -> SparkSession:
     """Create (or reuse) a session with the settings these jobs assume.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
     time and splits skewed join partitions; UTC keeps zone-less timestamps
-    stable; the web UI stays off.
+    stable; the web UI stays off.  ``driver_memory`` only takes effect when
+    this call starts the JVM (in local mode the driver runs every task).
     """
     builder = SparkSession.builder.appName(app)
     if master:
@@ -41,6 +43,8 @@ def build_session(
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if driver_memory:
+        settings["spark.driver.memory"] = driver_memory
     settings.update(extra or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
