@@ -159,7 +159,14 @@ def dataset_build(
     )
     write_parquet(facts.drop("id"), f"{out}/parquet/transactions_batch.parquet", max_records=batch_size)
     batches = sales_as_text(facts).withColumn("batch", F.floor(F.col("id") / int(batch_size))).drop("id")
-    write_json_lines(batches, f"{out}/json", max_records=batch_size, one_folder_per="batch", drop_folder_column=True)
+    write_json_lines(
+        batches,
+        f"{out}/json",
+        max_records=batch_size,
+        one_folder_per="batch",
+        drop_folder_column=True,
+        split_large_values=False,
+    )
     return spark.read.parquet(f"{out}/parquet/transactions_batch.parquet")
 
 

@@ -70,6 +70,7 @@ def write_json_lines(
     one_folder_per: str | None = None,
     mode: str = "overwrite",
     drop_folder_column: bool = False,
+    split_large_values: bool = True,
 ) -> None:
     """Write JSON Lines, every field present (nulls written as null).
 
@@ -79,13 +80,15 @@ def write_json_lines(
     ``drop_folder_column``.  A value's rows are written by one task, so its
     folder holds one file, unless it has more than ``max_records`` rows: such
     a hot value is split over ``ceil(rows / max_records)`` tasks and files
-    instead of funnelling into one task.
+    instead of funnelling into one task.  Callers whose values are bounded
+    by construction (numbered batches) can skip that sizing pass with
+    ``split_large_values=False``.
     """
     writer = df.write
     if one_folder_per:
         key = one_folder_per if drop_folder_column else f"_{one_folder_per}_folder"
         keyed = df.withColumn(key, F.col(one_folder_per))
-        if max_records:
+        if max_records and split_large_values:
             sizes = keyed.groupBy(key).agg(
                 F.greatest(F.ceil(F.count(F.lit(1)) / int(max_records)), F.lit(1)).alias("_pieces")
             )
