@@ -5,11 +5,11 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from salesflow.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from salesflow.session import build_session
+
     session = build_session(app="salesflow-tests", master="local[8]", shuffle_partitions=8, driver_memory="6g")
     session.sparkContext.setLogLevel("ERROR")
     yield session

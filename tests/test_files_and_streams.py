@@ -69,6 +69,7 @@ def test_json_lines_keep_nulls_and_cap_rows(spark, tmp_path):
 def test_malformed_json_line_fails_ingest(spark, tmp_path):
     folder = tmp_path / "bad"
     folder.mkdir()
+    # A made-up delivery whose second line is deliberately not JSON.
     (folder / "part.json").write_text('{"transaction_id": "t1", "ts": "2021-01-01"}\nnot json\n')
     with pytest.raises(Exception):
         ingest_sales_json(spark, str(folder)).collect()
