@@ -45,40 +45,34 @@ def unique_lookup(
     """Attach ``columns`` of ``dim`` to every fact row by ``key``.
 
     A lookup must never multiply fact rows, so a key held twice by ``dim`` fails
-    the job.  The check rides on the aggregation that also prepares the join
-    side (its hash partitioning on ``key`` serves a shuffle join directly), so it
-    costs no extra pass.  A fact row without a match gets nulls, or fails the
-    job when ``strict`` (a null fact key counts as a miss).
+    the job.  The check is a scalar subquery over the whole dimension (the
+    smallest repeated key, if any), which Spark evaluates before the join runs,
+    whatever join strategy it picks.  A fact row without a match gets nulls,
+    or fails the job when ``strict`` (a null fact key counts as a miss).
     """
     fact_key = fact_key or key
     hit = "_lookup_hit"
-    checked = (
+    repeated = (
         dim.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_lookup_n"), *[F.first(c).alias(c) for c in columns])
-        .select(
-            F.col(key).alias("_lookup_key"),
-            *[
-                F.when(
-                    F.col("_lookup_n") > 1,
-                    F.raise_error(F.concat(F.lit(f"{name}: key held more than once: "), F.col(key).cast("string"))),
-                ).otherwise(F.col(c)).alias(c)
-                for c in columns
-            ],
-            F.lit(True).alias(hit),
-        )
+        .agg(F.count(F.lit(1)).alias("_lookup_n"))
+        .where(F.col("_lookup_n") > 1)
+        .agg(F.min(F.col(key).cast("string")))
+        .scalar()
     )
+    side = dim.select(F.col(key).alias("_lookup_key"), *columns, F.lit(True).alias(hit))
     joined = fact.join(
-        broadcast_if_small(checked, max_broadcast_rows, bounded_by=dim),
+        broadcast_if_small(side, max_broadcast_rows, bounded_by=dim),
         F.col(fact_key) == F.col("_lookup_key"),
         "left",
-    ).drop("_lookup_key")
-    if strict:
-        miss = F.col(hit).isNull()
-        message = F.concat(F.lit(f"{name}: no match for key "), F.coalesce(F.col(fact_key).cast("string"), F.lit("NULL")))
-        joined = joined.select(
-            *[c for c in fact.columns],
-            *[F.when(miss, F.raise_error(message)).otherwise(F.col(c)).alias(c) for c in columns],
-        )
-    else:
-        joined = joined.drop(hit)
-    return joined
+    )
+    duplicate = F.raise_error(F.concat(F.lit(f"{name}: key held more than once: "), repeated))
+    miss = F.raise_error(
+        F.concat(F.lit(f"{name}: no match for key "), F.coalesce(F.col(fact_key).cast("string"), F.lit("NULL")))
+    )
+    attached = []
+    for c in columns:
+        value = F.when(repeated.isNotNull(), duplicate)
+        if strict:
+            value = value.when(F.col(hit).isNull(), miss)
+        attached.append(value.otherwise(F.col(c)).alias(c))
+    return joined.select(*fact.columns, *attached)

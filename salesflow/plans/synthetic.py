@@ -134,24 +134,22 @@ def synthesize_transactions(
     )
 
 
-def dataset_build(
+def write_star(
     spark: SparkSession,
-    root: str,
+    dims: dict[str, DataFrame],
+    out: str,
     transactions: int = 500_000,
     batch_size: int = 100_000,
     seed: int = 42,
     start_day: str = "2020-01-01",
-    out: str | None = None,
 ) -> DataFrame:
-    """Build the synthetic transactions star and write it.
+    """Write a synthetic transactions star over ``dims`` under ``out``.
 
-    Under ``out``: ``parquet/`` holds products, customers and regions and the
-    transactions in files of at most ``batch_size`` rows; ``json/`` holds the
-    same transactions as JSON Lines, one file per batch, day as text.  Returns
-    the transactions read back from Parquet.
+    ``parquet/`` holds products, customers and regions and the transactions in
+    files of at most ``batch_size`` rows; ``json/`` holds the same transactions
+    as JSON Lines, one file per batch, day as text.  Returns the transactions
+    read back from Parquet.
     """
-    out = out or work_dir(spark, "dataset_build")
-    dims = {name: load(spark, root, name) for name in ("products", "customers", "regions")}
     for name, df in dims.items():
         write_parquet(df, f"{out}/parquet/{name}.parquet")
     facts = synthesize_transactions(
@@ -170,6 +168,37 @@ def dataset_build(
     return spark.read.parquet(f"{out}/parquet/transactions_batch.parquet")
 
 
+def dataset_build(
+    spark: SparkSession,
+    root: str,
+    transactions: int = 500_000,
+    batch_size: int = 100_000,
+    seed: int = 42,
+    start_day: str = "2020-01-01",
+    out: str | None = None,
+) -> DataFrame:
+    """Build and write the synthetic transactions star over the products,
+    customers and regions of the dataset at ``root`` (see :func:`write_star`)."""
+    out = out or work_dir(spark, "dataset_build")
+    dims = {name: load(spark, root, name) for name in ("products", "customers", "regions")}
+    return write_star(spark, dims, out, transactions, batch_size, seed, start_day)
+
+
+def build_star(
+    spark: SparkSession,
+    out: str,
+    products: int = 5_000,
+    customers: int = 50_000,
+    transactions: int = 500_000,
+    batch_size: int = 100_000,
+    seed: int = 42,
+) -> DataFrame:
+    """Build a whole synthetic star from sizes and a seed: generated dimensions
+    (:func:`synthesize_dimensions`) and transactions over them."""
+    dims = synthesize_dimensions(spark, products, customers, seed)
+    return write_star(spark, dims, out, transactions, batch_size, seed)
+
+
 def synthetic_orders(spark: SparkSession, root: str, orders: int = 100_000, seed: int = 42) -> DataFrame:
     """Orders over the given customers and products: quantity 1..99, a day of 2025."""
     facts = spark.range(int(orders))

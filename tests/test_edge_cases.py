@@ -190,3 +190,10 @@ def test_synthetic_dimensions_follow_their_distributions(spark):
     assert 16 < median < 24
     assert dims["products"].where(F.col("price") <= 0).count() == 0
     assert dims["regions"].count() == 5
+
+
+def test_repeated_key_fails_even_when_no_fact_uses_it(spark):
+    fact = spark.createDataFrame([(1, "x")], "id int, key string")
+    dim = spark.createDataFrame([("x", 1.5), ("y", 2.5), ("y", 3.5)], "key string, val double")
+    with pytest.raises(Exception, match="more than once: y"):
+        unique_lookup(fact, dim, "key", ["val"], name="dim", max_broadcast_rows=0).collect()

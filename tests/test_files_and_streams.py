@@ -179,3 +179,29 @@ def test_reconcile_delivery_side_output(spark, tmp_path):
     write_json_lines(sales, str(tmp_path / "in"), one_folder_per="batch_file")
     out = deliveries.reconcile_delivery(spark, str(tmp_path / "in"))
     assert {r.region_id: r.mean_amount for r in out["region_means"].collect()} == {1: 1.75, 2: 3.0}
+
+
+def test_monitor_on_a_timed_trigger_can_be_stopped(spark, tmp_path):
+    incoming, snaps, ckpt = str(tmp_path / "in"), str(tmp_path / "snaps"), str(tmp_path / "ckpt")
+    rows = spark.createDataFrame([("a", 3, 1.25), ("b", 3, 2.5)], "transaction_id string, region_id bigint, amount double")
+    write_json_lines(rows, incoming)
+    query = start_region_monitor(sales_stream(spark, incoming), snaps, ckpt, trigger_seconds=0.5)
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert not query.isActive
+    assert [tuple(r) for r in latest_snapshot(spark, snaps).collect()] == [("3", 2, 3.75)]
+
+
+def test_star_built_from_sizes_alone(spark, tmp_path):
+    from salesflow.plans.synthetic import build_star
+
+    out = str(tmp_path / "star")
+    facts = build_star(spark, out, products=50, customers=200, transactions=3000, batch_size=1000)
+    assert facts.count() == 3000
+    products = spark.read.parquet(f"{out}/parquet/products.parquet")
+    assert facts.join(products, "product_id", "left_anti").count() == 0
+    batches = spark.read.text(f"{out}/json").groupBy(F.input_file_name()).count().collect()
+    assert len(batches) == 3 and all(r["count"] == 1000 for r in batches)
