@@ -16,6 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesflow.functions.numeric import present, round_half_up
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Declared stream schema: ids arrive as text and are kept as text.
 MONITOR_SCHEMA = "transaction_id string, region_id string, product_id string, amount double, year int"
 
@@ -79,13 +81,16 @@ def start_region_monitor(
     checkpoint: str,
     trigger_seconds: float = 5.0,
     available_now: bool = False,
+    state_partitions: int | None = 4,
 ) -> StreamingQuery:
     """Start the monitor; returns the query handle (``stop()`` ends it).
 
     ``available_now`` processes every file present at start and then stops,
     for scheduled runs; otherwise a micro-batch runs every ``trigger_seconds``.
     Restarting on the same ``checkpoint`` keeps the totals and reads only new
-    files.
+    files.  ``state_partitions`` sets how many partitions hold the running
+    state (one row per region, so a few suffice); it applies only when the
+    checkpoint is new, since a restarted query keeps its recorded layout.
     """
     writer = (
         region_totals(stream)
@@ -97,7 +102,14 @@ def start_region_monitor(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    return writer.start()
+    conf = stream.sparkSession.conf
+    previous = conf.get(SHUFFLE_PARTITIONS)
+    if state_partitions:
+        conf.set(SHUFFLE_PARTITIONS, str(int(state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        conf.set(SHUFFLE_PARTITIONS, previous)
 
 
 def all_snapshots(spark: SparkSession, snapshots: str) -> DataFrame:

@@ -205,3 +205,15 @@ def test_star_built_from_sizes_alone(spark, tmp_path):
     assert facts.join(products, "product_id", "left_anti").count() == 0
     batches = spark.read.text(f"{out}/json").groupBy(F.input_file_name()).count().collect()
     assert len(batches) == 3 and all(r["count"] == 1000 for r in batches)
+
+
+def test_monitor_state_partitions_do_not_leak_into_the_session(spark, tmp_path):
+    incoming = str(tmp_path / "in")
+    write_json_lines(spark.createDataFrame([("a", 1, 1.0)], "transaction_id string, region_id bigint, amount double"), incoming)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    query = start_region_monitor(
+        sales_stream(spark, incoming), str(tmp_path / "s"), str(tmp_path / "c"), available_now=True, state_partitions=2
+    )
+    query.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert [tuple(r) for r in latest_snapshot(spark, str(tmp_path / "s")).collect()] == [("1", 1, 1.0)]
