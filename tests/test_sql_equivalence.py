@@ -1,4 +1,4 @@
-"""Each table-reading job equals its reference SQL (run in DuckDB) on the
+"""Each table-reading job equals its equivalent SQL (run in DuckDB) on the
 sf0.01 tables and on the odd tables (nulls, repeated rows, repeated keys)."""
 
 import pytest
@@ -59,7 +59,7 @@ ORDERED = {"subcategory_ranking", "category_revenue", "region_year_revenue", "to
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
-def test_job_equals_reference_sql(spark, module, name, dataset):
+def test_job_equals_its_sql(spark, module, name, dataset):
     root = data_dir(dataset)
     got = getattr(module, name)(spark, root)
     expected = duck(getattr(module, name.upper() + "_SQL"), root)
