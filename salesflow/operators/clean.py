@@ -85,8 +85,3 @@ def latest_version(
         *[F.col(c).desc_nulls_last() for c in rest],
     ]
     return _first_per_key(df, [key], order)
-
-
-def measure(c: str | Column) -> Column:
-    """Alias of :func:`present` for readability in aggregations."""
-    return present(c)

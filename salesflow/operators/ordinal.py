@@ -23,8 +23,11 @@ def with_ordinal(
 ) -> DataFrame:
     """Add column ``name``: the row's position (from ``start``) in ``order``.
 
-    With ``group`` (a column without nulls) the positions restart in each group.  ``order`` must be a
-    total order (add a unique tie-break), so positions are dense and exact.
+    With ``group`` (a column without nulls) the positions restart in each
+    group.  ``order`` must be a total order (add a unique tie-break), so
+    positions are dense and exact.  The range shuffle is read twice (counts
+    and rows); Spark reuses the one exchange, so both reads see the same
+    partitioning, also when lost map output is recomputed.
     """
     keys = ([F.col(group).asc_nulls_last()] if group else []) + list(order)
     ranged = (
