@@ -3,7 +3,7 @@ orphan keys, amounts that disagree with the catalogue, and a checked price looku
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesflow.operators.clean import latest_version
@@ -117,3 +117,46 @@ def product_price_lookup(spark: SparkSession, root: str) -> DataFrame:
     sales = load(spark, root, "transactions").select("transaction_id", "product_id", "quantity")
     products = load(spark, root, "products").select("product_id", F.col("price").cast("double").alias("price"))
     return unique_lookup(sales, products, "product_id", ["price"], name="products")
+
+
+LATE_SALES_BY_FILE_SQL = """
+WITH f AS (SELECT batch_file, max(ts) AS last_day FROM transactions GROUP BY batch_file),
+t AS (
+  SELECT batch_file,
+         max(last_day) OVER (ORDER BY batch_file ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_until
+  FROM f
+)
+SELECT x.batch_file, count(*) AS rows,
+       count(CASE WHEN x.ts < t.seen_until THEN 1 END) AS late_rows,
+       CAST(max(CASE WHEN x.ts < t.seen_until THEN date_diff('day', x.ts, t.seen_until) END) AS INTEGER)
+         AS max_delay_days,
+       t.seen_until
+FROM transactions x JOIN t ON x.batch_file = t.batch_file
+GROUP BY x.batch_file, t.seen_until
+"""
+
+
+def late_sales_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivery file: its rows, how many arrived late and by how many days at most.
+
+    A sale is late when its day is earlier than the latest sale day already
+    delivered by the files that sort before its own (file names sort in
+    arrival order).  Sales are reduced to one row per file for the running
+    maximum, which is then attached to every sale by file.
+    """
+    sales = load(spark, root, "transactions")
+    per_file = sales.groupBy("batch_file").agg(F.max("ts").alias("_last"))
+    earlier = Window.orderBy("batch_file").rowsBetween(Window.unboundedPreceding, -1)
+    seen = per_file.select("batch_file", F.max("_last").over(earlier).alias("seen_until"))
+    late = F.col("ts") < F.col("seen_until")
+    return (
+        sales.select("batch_file", "ts")
+        .join(broadcast_if_small(seen, bounded_by=per_file), "batch_file", "inner")
+        .groupBy("batch_file", "seen_until")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count(F.when(late, F.lit(1))).alias("late_rows"),
+            F.max(F.when(late, F.datediff(F.col("seen_until"), F.col("ts")))).alias("max_delay_days"),
+        )
+        .select("batch_file", "rows", "late_rows", "max_delay_days", "seen_until")
+    )

@@ -320,3 +320,42 @@ def customer_recency(spark: SparkSession, root: str) -> DataFrame:
         )
         .withColumn("days_since_last", F.datediff(latest, F.col("last_day")))
     )
+
+
+REPEAT_BUYER_RATE_SQL = """
+WITH cm AS (
+  SELECT DISTINCT customer_id, region_id, CAST(date_trunc('month', ts) AS DATE) AS month
+  FROM transactions WHERE customer_id IS NOT NULL AND ts IS NOT NULL
+), f AS (SELECT customer_id, min(month) AS first_month FROM cm GROUP BY customer_id)
+SELECT r.region_name, cm.month, count(DISTINCT cm.customer_id) AS buyers,
+       count(DISTINCT CASE WHEN f.first_month < cm.month THEN cm.customer_id END) AS repeat_buyers,
+       CAST(count(DISTINCT CASE WHEN f.first_month < cm.month THEN cm.customer_id END) AS DOUBLE)
+         / count(DISTINCT cm.customer_id) AS repeat_share
+FROM cm JOIN f ON cm.customer_id = f.customer_id LEFT JOIN regions r ON cm.region_id = r.region_id
+GROUP BY r.region_name, cm.month
+"""
+
+
+def repeat_buyer_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per region name and month: buyers, buyers who had bought in an earlier
+    month (in any region), and their share.
+
+    Sales are first reduced to distinct (customer, region, month) triples; a
+    customer's first month comes from those, so the join is between two
+    aggregates keyed by customer, never between raw sales.
+    """
+    sales = _sales(spark, root).where(F.col("customer_id").isNotNull() & F.col("ts").isNotNull())
+    visits = sales.select("customer_id", "region_id", month_start("ts").alias("month")).distinct()
+    first = visits.groupBy("customer_id").agg(F.min("month").alias("_first"))
+    regions = broadcast_if_small(load(spark, root, "regions").select("region_id", "region_name"))
+    returning = F.when(F.col("_first") < F.col("month"), F.col("customer_id"))
+    return (
+        visits.join(first, "customer_id", "inner")
+        .join(regions, "region_id", "left")
+        .groupBy("region_name", "month")
+        .agg(
+            F.count_distinct("customer_id").alias("buyers"),
+            F.count_distinct(returning).alias("repeat_buyers"),
+        )
+        .withColumn("repeat_share", F.col("repeat_buyers") / F.col("buyers"))
+    )

@@ -18,6 +18,8 @@ CASES = [
     (sales, "region_revenue_share"),
     (sales, "monthly_category_revenue"),
     (sales, "customer_recency"),
+    (sales, "repeat_buyer_rate"),
+    (quality, "late_sales_by_file"),
     (quality, "repeated_transaction_ids"),
     (quality, "orphan_fact_keys"),
     (quality, "amount_mismatch_check"),
