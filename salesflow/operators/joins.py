@@ -14,19 +14,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_MAX_ROWS = 1_000_000
+# Session setting that overrides the default bound (0 turns hinted broadcasts off).
+BROADCAST_MAX_ROWS_KEY = "salesflow.broadcast.maxRows"
 
 
 def broadcast_if_small(
     df: DataFrame,
-    max_rows: int = BROADCAST_MAX_ROWS,
+    max_rows: int | None = None,
     bounded_by: DataFrame | None = None,
 ) -> DataFrame:
     """Hint a broadcast of ``df`` only if it holds at most ``max_rows`` rows.
 
-    ``bounded_by`` is a cheaper frame with at least as many rows as ``df`` (for
-    example the raw table behind an aggregate of it); counting it instead
-    avoids computing ``df`` twice.
+    ``max_rows`` defaults to the session setting ``salesflow.broadcast.maxRows``
+    or 1,000,000.  ``bounded_by`` is a cheaper frame with at least as many rows
+    as ``df`` (for example the raw table behind an aggregate of it); counting
+    it instead avoids computing ``df`` twice.
     """
+    if max_rows is None:
+        max_rows = int(df.sparkSession.conf.get(BROADCAST_MAX_ROWS_KEY, str(BROADCAST_MAX_ROWS)))
+    if max_rows <= 0:
+        return df
     probe = df if bounded_by is None else bounded_by
     rows = probe.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
@@ -40,7 +47,7 @@ def unique_lookup(
     name: str,
     strict: bool = False,
     fact_key: str | None = None,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Attach ``columns`` of ``dim`` to every fact row by ``key``.
 

@@ -184,7 +184,7 @@ def category_codes(columns: Mapping[str, Column | str], sources: Mapping[str, Da
     return coded.withColumn("code", F.col("code").cast("int"))
 
 
-def encode_with(df: DataFrame, codes: DataFrame, label: str, column: str, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def encode_with(df: DataFrame, codes: DataFrame, label: str, column: str, max_broadcast_rows: int | None = None) -> DataFrame:
     """Replace ``column`` by its code from ``codes`` (``label`` rows); null stays null."""
     mapping = codes.where(F.col("column_name") == label).select(
         F.col("value").alias("_code_value"), F.col("code").alias("_code")

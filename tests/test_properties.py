@@ -75,3 +75,30 @@ def test_no_python_udfs_and_columns_pruned(spark):
         assert "PythonUDF" not in plan and "EvalPython" not in plan and "ArrowEvalPython" not in plan
     plan = sales.supplier_revenue(spark, ROOT)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<product_id:bigint,quantity:tinyint,amount:float>" in plan
+
+
+def test_shuffle_join_path_gives_the_same_results(spark):
+    jobs = [sales.region_category_totals, sales.supplier_revenue, quality.product_price_lookup,
+            order_lines.regional_report, quality.orphan_fact_keys]
+    expected = {job.__name__: job(spark, ROOT).toPandas() for job in jobs}
+    spark.conf.set("salesflow.broadcast.maxRows", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in jobs:
+            df = job(spark, ROOT)
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" not in plan
+            assert_same_rows(df, expected[job.__name__])
+    finally:
+        spark.conf.unset("salesflow.broadcast.maxRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_broadcast_hint_needs_a_small_dimension(spark):
+    from salesflow.operators.joins import broadcast_if_small
+
+    dim = spark.range(5)
+    assert broadcast_if_small(dim, max_rows=4) is dim
+    assert broadcast_if_small(dim, max_rows=5) is not dim
