@@ -142,7 +142,8 @@ def late_sales_by_file(spark: SparkSession, root: str) -> DataFrame:
     A sale is late when its day is earlier than the latest sale day already
     delivered by the files that sort before its own (file names sort in
     arrival order).  Sales are reduced to one row per file for the running
-    maximum, which is then attached to every sale by file.
+    maximum (a window over the file list, one row per delivered file), which
+    is then attached to every sale by file.
     """
     sales = load(spark, root, "transactions")
     per_file = sales.groupBy("batch_file").agg(F.max("ts").alias("_last"))
