@@ -25,8 +25,11 @@ def test_large_line_filter_needs_a_customer_not_an_odd_id(spark):
     )
     products = spark.createDataFrame([(1, "A", "S", 10.0)], "product_id bigint, category string, supplier string, price float")
     customers = spark.createDataFrame([(1, "Z", "A"), (2, "Z", "B"), (3, "Z", "C")], "customer_id bigint, home_zone string, segment string")
-    got = enrich_orders(sales, products, customers).select("customer_id").toPandas().customer_id.tolist()
+    enriched = enrich_orders(sales, products, customers)
+    got = enriched.select("customer_id").toPandas().customer_id.tolist()
     assert sorted(got) == [2, 3]
+    odd_only = enriched.where("customer_id % 2 = 1").select("customer_id").collect()
+    assert [r.customer_id for r in odd_only] == [3]
 
 
 def test_mask_first_by_order_column(spark):
