@@ -2,8 +2,9 @@
 
 Every sink writes a folder of part files through Spark's commit protocol, so a
 failed or retried task never leaves half a file behind.  The readers take
-declared schemas: inference would cost an extra pass over the data and could
-type a column differently from one delivery to the next.
+declared schemas wherever the shape is known: inference would cost an extra
+pass over the data and could type a column differently from one delivery to
+the next.
 """
 
 from __future__ import annotations
