@@ -102,3 +102,30 @@ def test_broadcast_hint_needs_a_small_dimension(spark):
     dim = spark.range(5)
     assert broadcast_if_small(dim, max_rows=4) is dim
     assert broadcast_if_small(dim, max_rows=5) is not dim
+
+
+def test_hot_region_is_split_when_the_join_shuffles(spark):
+    from salesflow.plans.star import processed_sales
+
+    settings = {
+        "salesflow.broadcast.maxRows": "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        root = data_dir("sf0.01")
+        sales = load(spark, root, "transactions")
+        df = processed_sales(sales, load(spark, root, "products"), load(spark, root, "regions"))
+        rows = df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin(skew=true)" in plan
+        assert len(rows) == sales.count()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
