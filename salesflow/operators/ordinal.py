@@ -45,3 +45,27 @@ def with_ordinal(
     joined = ranged.join(offsets.drop("_ord_n"), on=by, how="inner")
     position = F.col("_ord_offset") + F.col("_ord_local") - F.col("_ord_first") + F.lit(start)
     return joined.withColumn(name, position.cast("long")).select(*df.columns, name)
+
+
+def with_running_max(df: DataFrame, order_by: str, value: str, name: str) -> DataFrame:
+    """Add column ``name``: the largest ``value`` among all rows that come
+    strictly before the row in ``order_by`` (a unique column); null for the
+    first row.
+
+    Rows are range-partitioned on ``order_by``; each partition computes its
+    own running maximum, and the maxima of earlier partitions (one row per
+    partition) supply the rest, so no task ever holds more than one range.
+    """
+    ranged = df.repartitionByRange(F.col(order_by).asc()).withColumn("_rm_part", F.spark_partition_id())
+    earlier_parts = Window.orderBy("_rm_part").rowsBetween(Window.unboundedPreceding, -1)
+    prior = (
+        ranged.groupBy("_rm_part")
+        .agg(F.max(value).alias("_rm_part_max"))
+        .select("_rm_part", F.max("_rm_part_max").over(earlier_parts).alias("_rm_prior"))
+    )
+    earlier_rows = Window.partitionBy("_rm_part").orderBy(F.col(order_by).asc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    local = ranged.withColumn("_rm_local", F.max(value).over(earlier_rows))
+    joined = local.join(prior, "_rm_part", "inner")
+    return joined.withColumn(name, F.greatest("_rm_local", "_rm_prior")).select(*df.columns, name)

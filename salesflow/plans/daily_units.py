@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from salesflow.functions.lookup import map_lookup
 from salesflow.operators.aggregate import extremes
 from salesflow.operators.clean import impute_mean, keep_first, mask_first
+from salesflow.operators.ordinal import with_running_max
 from salesflow.operators.profile import completeness, describe
 from salesflow.session import work_dir
 from salesflow.sources.files import write_parquet
@@ -189,3 +190,34 @@ FROM daily_units
 def describe_daily_units(spark: SparkSession, root: str) -> DataFrame:
     """Summary statistics of raw units and report days (days in epoch seconds)."""
     return describe(_reports(spark, root), ["units", "day"])
+
+
+LATE_DAILY_REPORTS_SQL = """
+WITH r AS (
+  SELECT report_id, day,
+         max(day) OVER (ORDER BY report_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM daily_units
+)
+SELECT day, count(*) AS reports, count(CASE WHEN day < seen THEN 1 END) AS late_reports,
+       CAST(max(CASE WHEN day < seen THEN date_diff('day', day, seen) END) AS INTEGER) AS max_delay_days
+FROM r GROUP BY day
+"""
+
+
+def late_daily_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Per business day: reports, reports that arrived late, and the longest delay.
+
+    A report is late when its day is earlier than the latest day already
+    reported by reports that arrived before it (smaller report ids); its delay
+    is the gap in days.  The latest earlier day is a running maximum in
+    report-id order, computed range by range without gathering the reports in
+    one task.
+    """
+    reports = _reports(spark, root).select("report_id", "day")
+    seen = with_running_max(reports, "report_id", "day", "seen")
+    late = F.col("day") < F.col("seen")
+    return seen.groupBy("day").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.count(F.when(late, F.lit(1))).alias("late_reports"),
+        F.max(F.when(late, F.datediff(F.col("seen"), F.col("day")))).alias("max_delay_days"),
+    )

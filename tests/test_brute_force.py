@@ -97,3 +97,20 @@ def test_monthly_series_matches_brute_force(spark, rows):
         expected[nxt - datetime.timedelta(days=1)] = months.get((y, m), 0)
         y, m = nxt.year, nxt.month
     assert got == expected
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.integers(0, 40)), min_size=1, max_size=60), st.integers(1, 6))
+def test_running_max_matches_brute_force(spark, values, partitions):
+    from salesflow.operators.ordinal import with_running_max
+
+    rows = [((i * 7919) % 100003, v) for i, v in enumerate(values)]
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        got = {r.id: r.seen for r in with_running_max(spark.createDataFrame(rows, "id bigint, v int"), "id", "v", "seen").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    ordered = sorted(rows)
+    for i, (rid, _) in enumerate(ordered):
+        before = [v for _, v in ordered[:i] if v is not None]
+        assert got[rid] == (max(before) if before else None)

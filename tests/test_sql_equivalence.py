@@ -39,6 +39,7 @@ CASES = [
     (daily_units, "best_worst_label"),
     (daily_units, "daily_mean_units"),
     (daily_units, "describe_daily_units"),
+    (daily_units, "late_daily_reports"),
     (order_lines, "monthly_profit_quantity"),
     (order_lines, "subcategory_ranking"),
     (order_lines, "earliest_orders"),
