@@ -4,6 +4,8 @@ storage-footprint study (narrowing and dictionary encoding) beside it."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,11 +69,17 @@ def order_enrichment_outputs(spark: SparkSession, root: str, out: str | None = N
     customers = load(spark, root, "customers")
 
     handoff = sales.select("customer_id", "product_id", "quantity", F.col("ts").alias("day"))
-    write_csv(handoff, f"{out}/sales_csv", day_format=DAY_FORMAT)
-    write_json_array(products, f"{out}/products_json")
-    write_csv(customers, f"{out}/customers_csv", day_format=DAY_FORMAT)
-
-    write_parquet(enrich_orders(sales, products, customers), f"{out}/enriched")
+    writes = [
+        lambda: write_csv(handoff, f"{out}/sales_csv", day_format=DAY_FORMAT),
+        lambda: write_json_array(products, f"{out}/products_json"),
+        lambda: write_csv(customers, f"{out}/customers_csv", day_format=DAY_FORMAT),
+        lambda: write_parquet(enrich_orders(sales, products, customers), f"{out}/enriched"),
+    ]
+    # The four writes are independent Spark jobs; submitting them from separate
+    # threads lets the scheduler run them side by side.
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(write) for write in writes]:
+            done.result()
     enriched = spark.read.parquet(f"{out}/enriched")
 
     narrowed = apply_narrowing(enriched, narrowing_plan(enriched, ["customer_id", "product_id", "quantity"]))
