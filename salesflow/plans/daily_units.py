@@ -17,7 +17,7 @@ from salesflow.operators.clean import impute_mean, keep_first, mask_first
 from salesflow.operators.ordinal import with_running_max
 from salesflow.operators.profile import completeness, describe
 from salesflow.session import work_dir
-from salesflow.sources.files import write_parquet
+from salesflow.sources.files import run_concurrently, write_parquet
 from salesflow.sources.tables import load
 
 # List price of each product label (exact, case-sensitive labels).
@@ -122,9 +122,13 @@ def daily_units_clean(spark: SparkSession, root: str, out: str | None = None) ->
     """
     out = out or work_dir(spark, "daily_units_clean")
     reports = _reports(spark, root)
-    for name, profile in profile_reports(reports).items():
-        write_parquet(profile.coalesce(1), f"{out}/profile/{name}")
-    write_parquet(clean_reports(reports), f"{out}/clean")
+    run_concurrently(
+        *[
+            lambda name=name, profile=profile: write_parquet(profile.coalesce(1), f"{out}/profile/{name}")
+            for name, profile in profile_reports(reports).items()
+        ],
+        lambda: write_parquet(clean_reports(reports), f"{out}/clean"),
+    )
     return spark.read.parquet(f"{out}/clean")
 
 

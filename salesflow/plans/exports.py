@@ -14,6 +14,7 @@ from salesflow.sources.files import (
     read_fact_files,
     read_json_array,
     read_json_lines,
+    run_concurrently,
     write_csv,
     write_json_array,
     write_json_lines,
@@ -91,9 +92,10 @@ def write_fact_folder(
 ) -> None:
     """Write sales as Parquet fact files (at most ``rows_per_file`` rows each,
     named with ``prefix``) into ``folder``, with the dimensions beside them."""
-    write_parquet(load(spark, root, "transactions"), f"{folder}/{prefix}.parquet", max_records=rows_per_file)
-    for name in dimensions:
-        write_parquet(load(spark, root, name), f"{folder}/{name}.parquet")
+    run_concurrently(
+        lambda: write_parquet(load(spark, root, "transactions"), f"{folder}/{prefix}.parquet", max_records=rows_per_file),
+        *[lambda name=name: write_parquet(load(spark, root, name), f"{folder}/{name}.parquet") for name in dimensions],
+    )
 
 
 def transactions_parquet_batches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -4,8 +4,6 @@ storage-footprint study (narrowing and dictionary encoding) beside it."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from salesflow.functions.dates import DAY_FORMAT
 from salesflow.operators.joins import broadcast_if_small
 from salesflow.operators.profile import apply_narrowing, category_codes, encode_with, footprint, narrowing_plan
 from salesflow.session import work_dir
-from salesflow.sources.files import write_csv, write_json_array, write_parquet
+from salesflow.sources.files import run_concurrently, write_csv, write_json_array, write_parquet
 from salesflow.sources.tables import load
 
 ENRICHED_COLUMNS = [
@@ -69,17 +67,12 @@ def order_enrichment_outputs(spark: SparkSession, root: str, out: str | None = N
     customers = load(spark, root, "customers")
 
     handoff = sales.select("customer_id", "product_id", "quantity", F.col("ts").alias("day"))
-    writes = [
+    run_concurrently(
         lambda: write_csv(handoff, f"{out}/sales_csv", day_format=DAY_FORMAT),
         lambda: write_json_array(products, f"{out}/products_json"),
         lambda: write_csv(customers, f"{out}/customers_csv", day_format=DAY_FORMAT),
         lambda: write_parquet(enrich_orders(sales, products, customers), f"{out}/enriched"),
-    ]
-    # The four writes are independent Spark jobs; submitting them from separate
-    # threads lets the scheduler run them side by side.
-    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        for done in [pool.submit(write) for write in writes]:
-            done.result()
+    )
     enriched = spark.read.parquet(f"{out}/enriched")
 
     narrowed = apply_narrowing(enriched, narrowing_plan(enriched, ["customer_id", "product_id", "quantity"]))
@@ -88,8 +81,10 @@ def order_enrichment_outputs(spark: SparkSession, root: str, out: str | None = N
     encoded = narrowed
     for c in CODED:
         encoded = encode_with(encoded, codes, c, c)
-    write_parquet(footprint(enriched).coalesce(1), f"{out}/footprint_before")
-    write_parquet(footprint(encoded).coalesce(1), f"{out}/footprint_after")
+    run_concurrently(
+        lambda: write_parquet(footprint(enriched).coalesce(1), f"{out}/footprint_before"),
+        lambda: write_parquet(footprint(encoded).coalesce(1), f"{out}/footprint_after"),
+    )
     return {
         "enriched": enriched.orderBy(F.col("ts").asc_nulls_last()),
         "footprint_before": spark.read.parquet(f"{out}/footprint_before"),

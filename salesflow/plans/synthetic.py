@@ -22,7 +22,7 @@ from salesflow.operators.joins import broadcast_if_small
 from salesflow.operators.ordinal import with_ordinal
 from salesflow.plans.exports import sales_as_text
 from salesflow.session import work_dir
-from salesflow.sources.files import write_json_lines, write_parquet
+from salesflow.sources.files import run_concurrently, write_json_lines, write_parquet
 from salesflow.sources.tables import load
 
 # Sub-categories of the synthetic regional order lines and their categories.
@@ -150,20 +150,21 @@ def write_star(
     as JSON Lines, one file per batch, day as text.  Returns the transactions
     read back from Parquet.
     """
-    for name, df in dims.items():
-        write_parquet(df, f"{out}/parquet/{name}.parquet")
     facts = synthesize_transactions(
         spark, dims["products"], dims["customers"], dims["regions"], transactions, seed, start_day
     )
-    write_parquet(facts.drop("id"), f"{out}/parquet/transactions_batch.parquet", max_records=batch_size)
     batches = sales_as_text(facts).withColumn("batch", F.floor(F.col("id") / int(batch_size))).drop("id")
-    write_json_lines(
-        batches,
-        f"{out}/json",
-        max_records=batch_size,
-        one_folder_per="batch",
-        drop_folder_column=True,
-        split_large_values=False,
+    run_concurrently(
+        *[lambda name=name, df=df: write_parquet(df, f"{out}/parquet/{name}.parquet") for name, df in dims.items()],
+        lambda: write_parquet(facts.drop("id"), f"{out}/parquet/transactions_batch.parquet", max_records=batch_size),
+        lambda: write_json_lines(
+            batches,
+            f"{out}/json",
+            max_records=batch_size,
+            one_folder_per="batch",
+            drop_folder_column=True,
+            split_large_values=False,
+        ),
     )
     return spark.read.parquet(f"{out}/parquet/transactions_batch.parquet")
 

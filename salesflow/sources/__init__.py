@@ -6,6 +6,7 @@ from salesflow.sources.files import (
     read_json_array,
     read_json_lines,
     read_parquet_nanos,
+    run_concurrently,
     write_csv,
     write_json_array,
     write_json_lines,
@@ -21,6 +22,7 @@ __all__ = [
     "read_json_array",
     "read_json_lines",
     "read_parquet_nanos",
+    "run_concurrently",
     "write_csv",
     "write_json_array",
     "write_json_lines",

@@ -9,6 +9,9 @@ the next.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -206,3 +209,14 @@ def read_parquet_nanos(spark: SparkSession, path: str, columns: list[str]) -> Da
             for c in df.columns
         ]
     )
+
+
+def run_concurrently(*writes: Callable[[], None]) -> None:
+    """Run independent writes (each a Spark job) side by side.
+
+    Spark schedules jobs submitted from separate threads concurrently, so small
+    writes share the cluster instead of queueing; the first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(len(writes), 1)) as pool:
+        for done in [pool.submit(write) for write in writes]:
+            done.result()
