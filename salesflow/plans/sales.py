@@ -254,15 +254,17 @@ WITH per AS (
   FROM transactions t LEFT JOIN regions r ON t.region_id = r.region_id
   GROUP BY r.region_name
 )
-SELECT region_name, transactions, revenue, revenue / (SELECT sum(revenue) FROM per) AS revenue_share FROM per
+SELECT region_name, transactions, revenue, revenue / nullif((SELECT sum(revenue) FROM per), 0) AS revenue_share
+FROM per
 """
 
 
 def region_revenue_share(spark: SparkSession, root: str) -> DataFrame:
     """Sales, revenue and share of all revenue per region name (null for unknown regions).
 
-    The shares add up to 1; the total is a scalar subquery over the per-region
-    result, so it costs no second pass over the sales.
+    The shares add up to 1 (null when all revenue is 0); the total is a scalar
+    subquery over the per-region result, so it costs no second pass over the
+    sales.
     """
     partial = _partial(_sales(spark, root), "region_id")
     regions = broadcast_if_small(load(spark, root, "regions").select("region_id", "region_name"))
@@ -272,7 +274,7 @@ def region_revenue_share(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.sum("_n").alias("transactions"), F.sum("_revenue").alias("revenue"))
     )
     total = per.agg(F.sum("revenue")).scalar()
-    return per.withColumn("revenue_share", F.col("revenue") / total)
+    return per.withColumn("revenue_share", F.when(total != 0, F.col("revenue") / total))
 
 
 MONTHLY_CATEGORY_REVENUE_SQL = """
