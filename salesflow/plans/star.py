@@ -17,6 +17,9 @@ from salesflow.sources.files import read_fact_files, write_parquet
 from salesflow.sources.tables import load
 
 PROCESSED_COLUMNS = ["transaction_id", "region_name", "category", "amount", "year"]
+# Declared schema of the processed-sales table, so that reading it back never
+# depends on inference (an empty table has no data files to infer from).
+PROCESSED_SCHEMA = "transaction_id string, region_name string, category string, amount float, year int"
 FACT_PREFIX = "transactions_batch"
 
 
@@ -32,6 +35,11 @@ def write_processed(df: DataFrame, table: str) -> None:
     write_parquet(df, table, partition_by="year")
 
 
+def read_processed(spark: SparkSession, table: str) -> DataFrame:
+    """The processed-sales table at ``table``, year folders included."""
+    return spark.read.schema(PROCESSED_SCHEMA).parquet(table).select(*PROCESSED_COLUMNS)
+
+
 def run_star_etl(spark: SparkSession, folder: str, table: str | None = None, prefix: str = FACT_PREFIX) -> dict[str, DataFrame]:
     """Read the fact files by name prefix from ``folder`` (which also holds the
     products and regions tables), write the processed-sales table and report
@@ -39,7 +47,7 @@ def run_star_etl(spark: SparkSession, folder: str, table: str | None = None, pre
     table = table or work_dir(spark, "processed_sales")
     facts = read_fact_files(spark, folder, prefix)
     write_processed(processed_sales(facts, load(spark, folder, "products"), load(spark, folder, "regions")), table)
-    written = spark.read.parquet(table)
+    written = read_processed(spark, table)
     return {"processed": written.select(*PROCESSED_COLUMNS), "category_revenue": category_revenue_of(written), "table": table}
 
 
@@ -82,7 +90,7 @@ def category_revenue_for_year(spark: SparkSession, table: str, year: int = 2022)
     The year filter is on the partition column, so only that year's folder is
     listed and read.
     """
-    rows = spark.read.parquet(table).where(F.col("year") == F.lit(int(year)))
+    rows = read_processed(spark, table).where(F.col("year") == F.lit(int(year)))
     return rows.groupBy("category").agg(F.sum(present("amount")).alias("total_revenue"))
 
 
@@ -101,7 +109,7 @@ def refresh_year(
     """
     rows = processed_sales(sales.where(F.col("year") == F.lit(int(year))), products, regions)
     write_parquet(rows, table, partition_by="year", replace_partitions_only=True)
-    return spark.read.parquet(table).select(*PROCESSED_COLUMNS)
+    return read_processed(spark, table)
 
 
 REGION_YEAR_REVENUE_SQL = """

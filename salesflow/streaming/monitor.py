@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from salesflow.functions.numeric import present, round_half_up
@@ -112,9 +113,25 @@ def start_region_monitor(
         conf.set(SHUFFLE_PARTITIONS, previous)
 
 
+SNAPSHOT_SCHEMA = (
+    "active_regions bigint, position int, region_id string, total_transactions bigint, "
+    "total_amount double, batch_id bigint"
+)
+
+
 def all_snapshots(spark: SparkSession, snapshots: str) -> DataFrame:
-    """Every stored snapshot: batch id, active regions and the ranked leaderboard."""
-    return spark.read.parquet(snapshots).select(
+    """Every stored snapshot: batch id, active regions and the ranked leaderboard.
+
+    Before the first micro-batch there is no snapshot folder yet; that reads
+    as an empty leaderboard.
+    """
+    try:
+        stored = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshots)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = spark.createDataFrame([], SNAPSHOT_SCHEMA)
+    return stored.select(
         F.col("batch_id").cast("long").alias("batch_id"),
         "active_regions",
         "position",

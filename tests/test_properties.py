@@ -129,3 +129,28 @@ def test_hot_region_is_split_when_the_join_shuffles(spark):
     finally:
         for key in settings:
             spark.conf.unset(key)
+
+
+def test_jobs_accept_empty_tables(spark, tmp_path):
+    from salesflow.plans import exports, orders, profiling, star
+    from salesflow.streaming import latest_snapshot
+    from tests.support import TABLES
+
+    empty = str(tmp_path / "empty")
+    for table in TABLES:
+        load(spark, data_dir("sf0.001"), table).limit(0).write.parquet(f"{empty}/{table}.parquet")
+    jobs = [
+        sales.region_category_totals, sales.monthly_transaction_totals, sales.top_products_revenue,
+        sales.region_revenue_share, sales.repeat_buyer_rate, quality.repeated_transaction_ids,
+        quality.late_sales_by_file, quality.orphan_fact_keys, profiling.category_dictionary,
+        profiling.column_footprint, daily_units.best_worst_label, daily_units.late_daily_reports,
+        daily_units.describe_daily_units, order_lines.regional_report, order_lines.subcategory_ranking,
+        orders.order_enrichment, star.category_revenue, exports.products_json_array_export,
+    ]
+    for job in jobs:
+        job(spark, empty).collect()
+    folder = str(tmp_path / "facts")
+    exports.write_fact_folder(spark, empty, folder)
+    assert star.run_star_etl(spark, folder, str(tmp_path / "processed"))["processed"].count() == 0
+    assert latest_snapshot(spark, str(tmp_path / "no-snapshots")).count() == 0
+    assert [tuple(r) for r in daily_units.best_worst_label(spark, empty).collect()] == [(None, None, None, None)]
