@@ -3,11 +3,12 @@ orphan keys, amounts that disagree with the catalogue, and a checked price looku
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.operators.clean import latest_version
 from salesflow.operators.joins import broadcast_if_small, unique_lookup
+from salesflow.operators.ordinal import with_running_max
 from salesflow.operators.quality import amount_mismatches, orphan_keys, repeated_keys
 from salesflow.session import work_dir
 from salesflow.sources.files import write_parquet
@@ -141,14 +142,13 @@ def late_sales_by_file(spark: SparkSession, root: str) -> DataFrame:
 
     A sale is late when its day is earlier than the latest sale day already
     delivered by the files that sort before its own (file names sort in
-    arrival order).  Sales are reduced to one row per file for the running
-    maximum (a window over the file list, one row per delivered file), which
-    is then attached to every sale by file.
+    arrival order).  Sales are reduced to one row per file; the running
+    maximum over the file list is range-partitioned like any other, and it is
+    then attached to every sale by file.
     """
     sales = load(spark, root, "transactions")
     per_file = sales.groupBy("batch_file").agg(F.max("ts").alias("_last"))
-    earlier = Window.orderBy("batch_file").rowsBetween(Window.unboundedPreceding, -1)
-    seen = per_file.select("batch_file", F.max("_last").over(earlier).alias("seen_until"))
+    seen = with_running_max(per_file, "batch_file", "_last", "seen_until").drop("_last")
     late = F.col("ts") < F.col("seen_until")
     return (
         sales.select("batch_file", "ts")
