@@ -154,3 +154,17 @@ def test_jobs_accept_empty_tables(spark, tmp_path):
     assert star.run_star_etl(spark, folder, str(tmp_path / "processed"))["processed"].count() == 0
     assert latest_snapshot(spark, str(tmp_path / "no-snapshots")).count() == 0
     assert [tuple(r) for r in daily_units.best_worst_label(spark, empty).collect()] == [(None, None, None, None)]
+
+
+def test_encoded_tables_decode_back_to_the_source(spark):
+    from salesflow.plans import profiling
+
+    codes = profiling.category_dictionary(spark, ROOT)
+    encoded = profiling.encoded_tables(spark, ROOT)
+    for table, column in profiling.CODED_COLUMNS:
+        label = f"{table}.{column}"
+        key = "product_id" if table == "products" else "customer_id"
+        mapping = codes.where(F.col("column_name") == label).select(F.col("code").alias("_c"), F.col("value").alias("_v"))
+        decoded = encoded[table].join(mapping, F.col(column) == F.col("_c"), "left").select(key, F.col("_v").alias(column))
+        assert_same_rows(decoded, load(spark, ROOT, table).select(key, column).toPandas())
+        assert encoded[table].schema[column].dataType.simpleString() == "int"
