@@ -75,12 +75,13 @@ def order_enrichment_outputs(spark: SparkSession, root: str, out: str | None = N
     )
     enriched = spark.read.parquet(f"{out}/enriched")
 
-    narrowed = apply_narrowing(enriched, narrowing_plan(enriched, ["customer_id", "product_id", "quantity"]))
     write_parquet(category_codes({c: c for c in CODED}, {c: enriched for c in CODED}), f"{out}/dictionary")
     codes = spark.read.parquet(f"{out}/dictionary")
-    encoded = narrowed
+    coded = enriched
     for c in CODED:
-        encoded = encode_with(encoded, codes, c, c)
+        coded = encode_with(coded, codes, c, c)
+    # Ids, quantities and the dictionary codes all take their narrowest type.
+    encoded = apply_narrowing(coded, narrowing_plan(coded, ["customer_id", "product_id", "quantity", *CODED]))
     run_concurrently(
         lambda: write_parquet(footprint(enriched).coalesce(1), f"{out}/footprint_before"),
         lambda: write_parquet(footprint(encoded).coalesce(1), f"{out}/footprint_after"),
