@@ -226,7 +226,7 @@ def near_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                     pa.array(ids),
                     pa.array(ids[group]),
                     part["proposed"].combine_chunks(),
-                    pa.array([t if k else None for t, k in zip(texts, again)], pa.binary()).cast(pa.string()),
+                    pa.array([t.as_py() if k else None for t, k in zip(texts, again)], pa.binary()).cast(pa.string()),
                 ],
                 ["doc_id", "grouped", "proposed", "text"],
             )

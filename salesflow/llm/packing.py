@@ -88,23 +88,23 @@ def improve(bins: list[list[int]], lengths: list[int], capacity: int, patience:
     room, and drop those that become empty.
 
     Ends when the bins are as few as their total, or the pieces over half a
-    bin, allow, or when ``patience`` bins in a row can't be emptied.
+    bin, allow, or when no change is left among the ``patience`` emptiest bins,
+    or after ``patience`` rounds over them.
     """
     size = np.array(lengths, np.int64)
     least = max(-(-int(size.sum()) // capacity), int((2 * size > capacity).sum()))
     fill = np.array([size[b].sum() for b in bins], np.int64)
-    underfull = [int(b) for b in np.argsort(fill, kind="stable") if fill[b] < capacity]
-    count, failures = len(bins), 0
-    for source in underfull:
-        if count <= least or failures >= patience:
+    for _ in range(patience):
+        if (fill > 0).sum() <= least:
+            break
+        changed = False
+        underfull = [int(b) for b in np.argsort(fill, kind="stable") if 0 < fill[b] < capacity]
+        for source in underfull[:patience]:
+            others = [b for b in underfull if b != source and 0 < fill[b] < capacity]
+            while fill[source] and _better(source, others, bins, size, fill, capacity):
+                changed = True
+        if not changed:
             break
-        others = [b for b in underfull if b != source and bins[b]]
-        while bins[source] and _better(source, others, bins, size, fill, capacity):
-            pass
-        if bins[source]:
-            failures += 1
-        else:
-            failures, count = 0, count - 1
     return [b for b in bins if b]
 
 
@@ -121,7 +121,7 @@ def _better(source: int, others: list[int], bins: list[list[int]], size: np.ndar
     for given in [[m] for m in mine] + [list(p) for p in pairs]:
         amount = int(size[given].sum())
         if len(given) == 1:
-            free = np.array(others)[room[others] >= amount]
+            free = np.array(others)[(room[others] >= amount) & (fill[others] + amount > fill[source])]
             if len(free) and amount > best[0]:
                 best = (amount, int(free[room[free].argmin()]), given, [])
         gain = amount - size[item]

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +31,8 @@ LENGTH = 200
 SAMPLE = 64
 SPAN = LENGTH - SAMPLE + 1
 STRETCH = 1 << 16
-BUCKET_ROWS = 50_000
-HELD_BYTES = 4 << 20
+BUCKET_ROWS = 10_000
+HELD_BYTES = 2 << 20
 
 
 def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -104,12 +105,13 @@ def repeated_strings(bucket: np.ndarray, before: np.ndarray, many: np.ndarray, t
     """
     rows = len(texts)
     lengths = np.array([len(t) for t in texts])
-    flat = np.frombuffer(b"".join(texts) + bytes(LENGTH), np.uint8)
-    at = np.cumsum(lengths) - lengths + before
+    margin = bytes(LENGTH)
+    flat = np.frombuffer(margin + b"".join(texts) + margin, np.uint8)
+    at = np.cumsum(lengths) - lengths + before + LENGTH
     head = bucket.astype(">i8").view(np.uint8).reshape(rows, 8)
-    right = flat[np.minimum(at[:, None] + np.arange(LENGTH), len(flat) - 1)]
+    right = sliding_window_view(flat, LENGTH)[at]
     right[np.arange(LENGTH) >= (lengths - before)[:, None]] = 0
-    left = flat[np.maximum(at[:, None] - 1 - np.arange(SPAN - 1), 0)]
+    left = sliding_window_view(flat[::-1], SPAN - 1)[len(flat) - at]
     left[np.arange(SPAN - 1) >= before[:, None]] = 0
     right_rank, right_common = ranks(np.concatenate([head, right], axis=1), 8)
     left_rank, left_common = ranks(np.concatenate([head, left], axis=1), 8)
@@ -189,7 +191,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     count, and all are judged on the input.  A null text is empty.  Ids are only
     passed on, so they may be null or repeat.
 
-    Equal texts are handled once.  A bucket with more than 50,000 strings' rows
+    Equal texts are handled once.  A bucket with more than 10,000 rows
     is dealt into blocks; what is different in them meets again afterwards.
     """
     value = F.coalesce(F.col(text), F.lit(""))
