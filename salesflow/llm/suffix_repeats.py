@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,7 +137,11 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def solve(table: pa.Table) -> pa.RecordBatch:
         bucket, before, many = (table[c].to_numpy() for c in ("sample", "before", "many"))
         texts = table["text"].to_pylist()
-        found = repeated_strings(bucket, before, many, texts)
+        open_ = np.array([len(t) > 0 for t in texts])
+        ahead = before[:, None] - np.arange(SPAN)
+        found = (ahead >= 0) & (ahead < many[:, None])
+        if open_.any():
+            found[open_] = repeated_strings(bucket[open_], before[open_], many[open_], [t for t in texts if t])
         # Strings in order of their start are those ever less far ahead of the sample.
         flags = np.zeros((len(texts), SPAN + 2), np.int8)
         flags[:, 1:-1] = found[:, ::-1]
@@ -154,7 +159,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 again[k] = key not in seen
                 seen.add(key)
         kept = pa.array([t if k else None for t, k in zip(texts, again)], pa.binary())
-        rest = [table[c].combine_chunks() for c in ("a", "b", "sample", "start", "before", "many")]
+        unused = pa.array(~again)
+        rest = [table[c].combine_chunks() for c in ("a", "b")]
+        rest += [pc.if_else(unused, None, table[c].combine_chunks()) for c in ("sample", "start", "before", "many")]
         return pa.RecordBatch.from_arrays([*rest, kept, spans], ["a", "b", "sample", "start", "before", "many", "text", "spans"])
 
     held: list[pa.RecordBatch] = []
@@ -233,11 +240,20 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                 order = np.argsort(known)
                 at = order[np.minimum(np.searchsorted(known[order], sample), len(known) - 1)]
                 chosen = np.flatnonzero(known[at] == sample)
-                blocks = wish.field("blocks").to_numpy()[at[chosen]]
+                blocks = wish.field("blocks").to_numpy()[at[chosen]].copy()
                 sample, place, first, many = sample[chosen], place[chosen], first[chosen], many[chosen]
                 n = len(chosen)
                 a, b = batch.column(0)[k].as_py(), batch.column(1)[k].as_py()
                 pieces = [data[s : s + m + LENGTH - 1].tobytes() for s, m in zip(first.tolist(), many.tolist())]
+                if len(np.unique(sample)) < n:
+                    # In a text that repeats itself, equal rows settle each other: two stay, the
+                    # others carry no text and are spread over all tasks.
+                    times: dict[tuple[int, bytes], int] = {}
+                    for r, piece in enumerate(pieces):
+                        same = (int(sample[r]), piece)
+                        times[same] = times.get(same, 0) + 1
+                        if times[same] > 2:
+                            pieces[r], sample[r], blocks[r] = b"", sample[r] ^ (int(first[r]) << 20), 1
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.full(n, a)), pa.array(np.full(n, b)), pa.array(sample), pa.array(first),
@@ -248,7 +264,8 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     fields = FOUND.split(", spans")[0] + ", blocks bigint, block bigint"
     strings = texts.select("a", "b", "text").join(wanted, ["a", "b"]).mapInArrow(cut, fields)
-    found = stored(by_group(strings, ["sample", "block"]).mapInArrow(_compare, FOUND), "repeats")
+    found = by_group(strings, ["sample", "block"]).mapInArrow(_compare, FOUND)
+    found = stored(found.where(F.col("text").isNotNull() | (F.size("spans") > 0)), "repeats")
     rest = found.where(F.col("text").isNotNull()).drop("spans").withColumn("blocks", F.lit(1).cast("bigint"))
     spans = found.union(by_group(rest, ["sample"]).mapInArrow(_compare, FOUND)).where(F.size("spans") > 0)
     spans = spans.groupBy("a", "b").agg(F.flatten(F.collect_list("spans")).alias("spans"))

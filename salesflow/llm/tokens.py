@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -30,7 +30,7 @@ def tokenizer_spec(name: str, folder: str | None = None) -> str:
 
 class Encoder:
     """Encodes texts with a tokenizer definition.  Special tokens in a text are
-    ordinary text.  The ids of the first 200,000 distinct words stay in memory."""
+    ordinary text.  The ids of the first 500,000 distinct words stay in memory."""
 
     def __init__(self, spec: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -85,7 +85,7 @@ class Encoder:
         many = counts[chosen]
         after = np.cumsum(many)
         total = int(after[-1]) if len(after) else 0
-        source = np.repeat(starts[chosen] - (after - many), many) + np.arange(total)
+        source = np.repeat((starts[chosen] - (after - many)).astype(np.int32), many) + np.arange(total, dtype=np.int32)
         offsets = np.concatenate([[0], after])[bounds] + np.arange(len(bounds))
         out = np.full(total + len(texts), end_id, np.uint32)
         body = np.ones(len(out), bool)
