@@ -54,7 +54,8 @@ def unique_lookup(
     A lookup must never multiply fact rows, so a key held twice by ``dim`` fails
     the job.  The check is a scalar subquery over the whole dimension (the
     smallest repeated key, if any), which Spark evaluates before the join runs,
-    whatever join strategy it picks.  A fact row without a match gets nulls,
+    whatever join strategy it picks.  The checks stand in a filter, so they run
+    even if no looked-up column is used.  A fact row without a match gets nulls,
     or fails the job when ``strict`` (a null fact key counts as a miss).
     """
     fact_key = fact_key or key
@@ -72,14 +73,11 @@ def unique_lookup(
         F.col(fact_key) == F.col("_lookup_key"),
         "left",
     )
-    duplicate = F.raise_error(F.concat(F.lit(f"{name}: key held more than once: "), repeated))
+    duplicate = F.raise_error(F.concat(F.lit(f"{name}: key held more than once: "), repeated, F.substring(F.coalesce(F.col(fact_key).cast("string"), F.lit("")), 1, 0)))
     miss = F.raise_error(
         F.concat(F.lit(f"{name}: no match for key "), F.coalesce(F.col(fact_key).cast("string"), F.lit("NULL")))
     )
-    attached = []
-    for c in columns:
-        value = F.when(repeated.isNotNull(), duplicate)
-        if strict:
-            value = value.when(F.col(hit).isNull(), miss)
-        attached.append(value.otherwise(F.col(c)).alias(c))
-    return joined.select(*fact.columns, *attached)
+    sound = F.when(repeated.isNotNull(), duplicate)
+    if strict:
+        sound = sound.when(F.col(hit).isNull(), miss)
+    return joined.where(sound.otherwise(F.lit(True)).cast("boolean")).select(*fact.columns, *columns)

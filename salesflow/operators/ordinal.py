@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesflow.session import written_once
+
 
 def with_ordinal(
     df: DataFrame,
@@ -25,9 +27,9 @@ def with_ordinal(
 
     With ``group`` (a column without nulls) the positions restart in each
     group.  ``order`` must be a total order (add a unique tie-break), so
-    positions are dense and exact.  The range shuffle is read twice (counts
-    and rows); Spark reuses the one exchange, so both reads see the same
-    partitioning, also when lost map output is recomputed.
+    positions are dense and exact.  The ranges are written once with their local
+    numbers, and counts and rows both come from those files: two shuffles could
+    draw different range boundaries and so lose or repeat rows.
     """
     keys = ([F.col(group).asc_nulls_last()] if group else []) + list(order)
     ranged = (
@@ -36,6 +38,7 @@ def with_ordinal(
         .withColumn("_ord_part", F.spark_partition_id())
         .withColumn("_ord_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_ord_part").cast("long"), 33))
     )
+    ranged = written_once(ranged, "ordinal")
     by = ["_ord_part"] + ([group] if group else [])
     counts = ranged.groupBy(*by).agg(F.count(F.lit(1)).alias("_ord_n"), F.min("_ord_local").alias("_ord_first"))
     earlier = Window.orderBy("_ord_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -54,9 +57,11 @@ def with_running_max(df: DataFrame, order_by: str, value: str, name: str) -> Dat
 
     Rows are range-partitioned on ``order_by``; each partition computes its
     own running maximum, and the maxima of earlier partitions (one row per
-    partition) supply the rest, so no task ever holds more than one range.
+    partition) supply the rest, so no task ever holds more than one range.  The
+    ranges are written once and read for both.
     """
     ranged = df.repartitionByRange(F.col(order_by).asc()).withColumn("_rm_part", F.spark_partition_id())
+    ranged = written_once(ranged, "running-max")
     earlier_parts = Window.orderBy("_rm_part").rowsBetween(Window.unboundedPreceding, -1)
     prior = (
         ranged.groupBy("_rm_part")

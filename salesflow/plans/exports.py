@@ -109,8 +109,3 @@ def transactions_parquet_batches(spark: SparkSession, root: str, out: str | None
 def fact_files(spark: SparkSession, folder: str, prefix: str = FACT_PREFIX) -> DataFrame:
     """Every row of the files in ``folder`` whose names start with ``prefix``."""
     return read_fact_files(spark, folder, prefix).select(*SALES_COLUMNS)
-
-
-def sales_day_text_check(df: DataFrame) -> DataFrame:
-    """Rows whose day text does not parse, for diagnosing a failed ingest."""
-    return df.where(F.col("ts").isNotNull() & F.try_to_date(F.col("ts"), DAY_FORMAT).isNull())

@@ -104,11 +104,12 @@ def refresh_year(
 ) -> DataFrame:
     """Recompute one year of the processed-sales table and replace only its folder.
 
-    Other years are left in place; running it twice gives the same table.
+    Other years are left in place; running it twice gives the same table.  A
+    year without sales any more becomes an empty folder.
     Returns the whole table as read back.
     """
     rows = processed_sales(sales.where(F.col("year") == F.lit(int(year))), products, regions)
-    write_parquet(rows, table, partition_by="year", replace_partitions_only=True)
+    write_parquet(rows.drop("year"), f"{table.rstrip('/')}/year={int(year)}")
     return read_processed(spark, table)
 
 

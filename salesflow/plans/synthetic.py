@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from salesflow.functions.lookup import map_lookup
 from salesflow.functions.numeric import round_half_even
-from salesflow.functions.random import choice, lognormal, uniform, uniform_int, uuid_text
+from salesflow.functions.random import choice, uniform, uniform_int, uuid_text
 from salesflow.operators.joins import broadcast_if_small
 from salesflow.operators.ordinal import with_ordinal
 from salesflow.plans.exports import sales_as_text
-from salesflow.session import work_dir
+from salesflow.session import work_dir, written_once
 from salesflow.sources.files import run_concurrently, write_json_lines, write_parquet
 from salesflow.sources.tables import load
 
@@ -35,12 +35,6 @@ SYNTHETIC_SUBCATEGORY_CATEGORY = {
     "Copiers": "Technology",
 }
 
-# Defaults of the synthetic catalogue: product categories, loyalty tiers with
-# their weights, and the fixed region list.
-CATALOGUE_CATEGORIES = ["Electronics", "Clothing", "Home", "Books", "Beauty", "Toys"]
-LOYALTY_TIERS = [("bronze", 0.6), ("silver", 0.25), ("gold", 0.1), ("platinum", 0.05)]
-REGION_NAMES = [(1, "North"), (2, "South"), (3, "East"), (4, "West"), (5, "Central")]
-
 TRANSACTION_COLUMNS = [
     "transaction_id", "customer_id", "product_id", "region_id",
     "quantity", "amount", "ts", "year", "month",
@@ -67,45 +61,7 @@ def draw_keys(
     return drawn.join(broadcast_if_small(numbered, bounded_by=keys), f"_{key}_n", "inner").drop(f"_{key}_n")
 
 
-def weighted_choice(weighted: list[tuple[str, float]], u: Column) -> Column:
-    """Pick a value with the given probabilities, given a uniform draw ``u``."""
-    total = float(sum(w for _, w in weighted))
-    bound, expr = 0.0, None
-    for value, weight in weighted[:-1]:
-        bound += weight / total
-        expr = (expr if expr is not None else F).when(u < bound, F.lit(value))
-    return expr.otherwise(F.lit(weighted[-1][0])) if expr is not None else F.lit(weighted[-1][0])
-
-
-def synthesize_dimensions(
-    spark: SparkSession,
-    products: int = 5_000,
-    customers: int = 50_000,
-    seed: int = 42,
-    signup_start: str = "2018-01-01",
-    signup_days: int = 2_000,
-) -> dict[str, DataFrame]:
-    """Products (uniform category, log-normal price rounded to cents), customers
-    (signup day, weighted loyalty tier) and the fixed regions, keyed from 1."""
-    p = spark.range(1, int(products) + 1).withColumnRenamed("id", "product_id")
-    price = lognormal(seed, "price", F.col("product_id"), 3.0, 1.0)
-    p = p.select(
-        "product_id",
-        choice(CATALOGUE_CATEGORIES, uniform(seed, "category", F.col("product_id"))).alias("category"),
-        round_half_even(price.cast("float"), 2).cast("float").alias("price"),
-    )
-    c = spark.range(1, int(customers) + 1).withColumnRenamed("id", "customer_id")
-    signup = F.date_add(_day(signup_start), uniform_int(seed, "signup", F.col("customer_id"), 0, signup_days).cast("int"))
-    c = c.select(
-        "customer_id",
-        signup.cast("timestamp_ntz").alias("signup_date"),
-        weighted_choice(LOYALTY_TIERS, uniform(seed, "loyalty_tier", F.col("customer_id"))).alias("loyalty_tier"),
-    )
-    r = spark.createDataFrame(REGION_NAMES, "region_id bigint, region_name string")
-    return {"products": p, "customers": c, "regions": r}
-
-
-def synthesize_transactions(
+def sales_over_dimensions(
     spark: SparkSession,
     products: DataFrame,
     customers: DataFrame,
@@ -150,9 +106,10 @@ def write_star(
     as JSON Lines, one file per batch, day as text.  Returns the transactions
     read back from Parquet.
     """
-    facts = synthesize_transactions(
+    facts = sales_over_dimensions(
         spark, dims["products"], dims["customers"], dims["regions"], transactions, seed, start_day
     )
+    facts = written_once(facts, "synthetic_sales")
     batches = sales_as_text(facts).withColumn("batch", F.floor(F.col("id") / int(batch_size))).drop("id")
     run_concurrently(
         *[lambda name=name, df=df: write_parquet(df, f"{out}/parquet/{name}.parquet") for name, df in dims.items()],
@@ -185,21 +142,6 @@ def dataset_build(
     return write_star(spark, dims, out, transactions, batch_size, seed, start_day)
 
 
-def build_star(
-    spark: SparkSession,
-    out: str,
-    products: int = 5_000,
-    customers: int = 50_000,
-    transactions: int = 500_000,
-    batch_size: int = 100_000,
-    seed: int = 42,
-) -> DataFrame:
-    """Build a whole synthetic star from sizes and a seed: generated dimensions
-    (:func:`synthesize_dimensions`) and transactions over them."""
-    dims = synthesize_dimensions(spark, products, customers, seed)
-    return write_star(spark, dims, out, transactions, batch_size, seed)
-
-
 def synthetic_orders(spark: SparkSession, root: str, orders: int = 100_000, seed: int = 42) -> DataFrame:
     """Orders over the given customers and products: quantity 1..99, a day of 2025."""
     facts = spark.range(int(orders))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -76,3 +76,11 @@ def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint folder."""
     base = spark.conf.get(CHECKPOINT_KEY, None) or ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/salesflow/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def written_once(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh work folder and read back, so that every later
+    use sees the same rows in the same partitions."""
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

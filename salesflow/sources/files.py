@@ -174,8 +174,8 @@ def write_parquet(
         writer = writer.option("maxRecordsPerFile", int(max_records))
     if partition_by:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
-    if replace_partitions_only:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    # Named either way, so that a session's own setting can't keep old partitions alive.
+    writer = writer.option("partitionOverwriteMode", "dynamic" if replace_partitions_only else "static")
     writer.parquet(path)
 
 

@@ -183,20 +183,57 @@ def test_nanosecond_parquet_timestamps_load_as_days(spark, tmp_path):
         spark.conf.unset(NANOS_AS_LONG)
 
 
-def test_synthetic_dimensions_follow_their_distributions(spark):
-    from salesflow.plans.synthetic import synthesize_dimensions
-
-    dims = synthesize_dimensions(spark, products=4000, customers=20000)
-    tiers = {r.loyalty_tier: r["count"] for r in dims["customers"].groupBy("loyalty_tier").count().collect()}
-    assert abs(tiers["bronze"] / 20000 - 0.6) < 0.02 and abs(tiers["platinum"] / 20000 - 0.05) < 0.01
-    median = dims["products"].agg(F.percentile("price", 0.5)).first()[0]
-    assert 16 < median < 24
-    assert dims["products"].where(F.col("price") <= 0).count() == 0
-    assert dims["regions"].count() == 5
-
-
 def test_repeated_key_fails_even_when_no_fact_uses_it(spark):
     fact = spark.createDataFrame([(1, "x")], "id int, key string")
     dim = spark.createDataFrame([("x", 1.5), ("y", 2.5), ("y", 3.5)], "key string, val double")
     with pytest.raises(Exception, match="more than once: y"):
         unique_lookup(fact, dim, "key", ["val"], name="dim", max_broadcast_rows=0).collect()
+
+
+def test_lookup_checks_run_without_the_looked_up_columns(spark):
+    fact = spark.createDataFrame([(1, "x"), (2, "z")], "id int, key string")
+    dim = spark.createDataFrame([("x", 1.5), ("y", 2.5)], "key string, val double")
+    assert unique_lookup(fact, dim, "key", ["val"], name="dim").count() == 2
+    for run in (lambda df: df.count(), lambda df: df.select("id").collect()):
+        with pytest.raises(Exception, match="no match for key z"):
+            run(unique_lookup(fact, dim, "key", ["val"], name="dim", strict=True))
+        with pytest.raises(Exception, match="more than once: x"):
+            run(unique_lookup(fact, dim.union(dim.limit(1)), "key", ["val"], name="dim"))
+
+
+def test_year_refresh_and_full_overwrite_leave_no_old_rows(spark, tmp_path):
+    from salesflow.plans import star
+    from salesflow.sources import load
+    from tests.support import data_dir
+
+    root, table = data_dir("sf0.001"), str(tmp_path / "processed")
+    sales, products, regions = (load(spark, root, t) for t in ("transactions", "products", "regions"))
+    star.write_processed(star.processed_sales(sales, products, regions), table)
+    after = star.refresh_year(spark, sales.where("year <> 2022"), products, regions, table, 2022)
+    assert after.where("year = 2022").count() == 0
+    assert after.count() == sales.where("year <> 2022 OR year IS NULL").count()
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        star.write_processed(star.processed_sales(sales.where("year = 2021"), products, regions), table)
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert [r.year for r in star.read_processed(spark, table).select("year").distinct().collect()] == [2021]
+
+
+def test_ordinals_over_many_partitions(spark):
+    from salesflow.operators.ordinal import with_ordinal, with_running_max
+
+    kept = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.exchange.reuse": "false"}
+    rows = spark.range(400_000).select(F.xxhash64("id").alias("key"), F.col("id").alias("extra"))
+    for name, value in kept.items():
+        spark.conf.set(name, value)
+    try:
+        placed = with_ordinal(rows, [F.col("key")], "position").agg(
+            F.count_distinct("position"), F.min("position"), F.max("position"), F.sum("extra")
+        ).first()
+        assert tuple(placed) == (400_000, 1, 400_000, sum(range(400_000)))
+        highest = with_running_max(rows, "key", "extra", "before").agg(F.count("*"), F.count("before"), F.max("before")).first()
+        assert highest[:2] == (400_000, 399_999) and highest[2] >= 399_998
+    finally:
+        for name in kept:
+            spark.conf.unset(name)

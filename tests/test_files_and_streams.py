@@ -195,18 +195,6 @@ def test_monitor_on_a_timed_trigger_can_be_stopped(spark, tmp_path):
     assert [tuple(r) for r in latest_snapshot(spark, snaps).collect()] == [("3", 2, 3.75)]
 
 
-def test_star_built_from_sizes_alone(spark, tmp_path):
-    from salesflow.plans.synthetic import build_star
-
-    out = str(tmp_path / "star")
-    facts = build_star(spark, out, products=50, customers=200, transactions=3000, batch_size=1000)
-    assert facts.count() == 3000
-    products = spark.read.parquet(f"{out}/parquet/products.parquet")
-    assert facts.join(products, "product_id", "left_anti").count() == 0
-    batches = spark.read.text(f"{out}/json").groupBy(F.input_file_name()).count().collect()
-    assert len(batches) == 3 and all(r["count"] == 1000 for r in batches)
-
-
 def test_monitor_state_partitions_do_not_leak_into_the_session(spark, tmp_path):
     incoming = str(tmp_path / "in")
     write_json_lines(spark.createDataFrame([("a", 1, 1.0)], "transaction_id string, region_id bigint, amount double"), incoming)
