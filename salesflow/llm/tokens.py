@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import os
 import re
-from itertools import chain
+from array import array
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -30,7 +30,7 @@ def tokenizer_spec(name: str, folder: str | None = None) -> str:
 
 class Encoder:
     """Encodes texts with a tokenizer definition.  Special tokens in a text are
-    ordinary text.  The ids of the first 500,000 distinct words stay in memory."""
+    ordinary text.  The ids of the first 300,000 distinct words stay in memory."""
 
     def __init__(self, spec: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -38,26 +38,16 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, int] = {}
-        self.ids = np.empty(0, np.uint32)
-        self.ends = np.zeros(1, np.int64)
+        self.known: dict[str, bytes] = {}
 
-    def _look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of all words in one array, and where each word's ids start and
-        how many there are."""
-        number = np.fromiter((self.known.get(w, -1) for w in words), np.int64, len(words))
-        new = np.flatnonzero(number < 0)
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([words[i] for i in new], add_special_tokens=False)]
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(counts.sum()))])
-        ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
-        number[new] = len(self.ends) - 1 + np.arange(len(new))
-        room = max(0, min(REMEMBERED - len(self.known), len(new)))
-        if room:
-            self.known.update((words[i], int(number[i])) for i in new[:room])
-            self.ends = ends[: len(self.ends) + room].copy()
-            self.ids = ids[: self.ends[-1]].copy()
-        return ids, ends[number], ends[number + 1] - ends[number]
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, as 32-bit integers in native order."""
+        found = [self.known.get(w) for w in words]
+        new = [k for k, ids in enumerate(found) if ids is None]
+        for k, encoding in zip(new, self.tokenizer.encode_batch_fast([words[k] for k in new], add_special_tokens=False)):
+            found[k] = array("I", encoding.ids).tobytes()
+        self.known.update((words[k], found[k]) for k in new[: max(0, REMEMBERED - len(self.known))])
+        return found
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` (a large_binary array without nulls), each text
@@ -78,17 +68,9 @@ class Encoder:
         seen[index] = True
         used = np.flatnonzero(seen)
         place = np.cumsum(seen) - 1
-        ids, starts, counts = self._look_up(
-            [" " + distinct[i] if i < len(distinct) else distinct[i - len(distinct)] for i in used.tolist()]
-        )
-        chosen = place[index]
-        many = counts[chosen]
-        after = np.cumsum(many)
-        total = int(after[-1]) if len(after) else 0
-        source = np.repeat((starts[chosen] - (after - many)).astype(np.int32), many) + np.arange(total, dtype=np.int32)
-        offsets = np.concatenate([[0], after])[bounds] + np.arange(len(bounds))
-        out = np.full(total + len(texts), end_id, np.uint32)
-        body = np.ones(len(out), bool)
-        body[offsets[1:] - 1] = False
-        out[body] = ids[source]
-        return out, offsets
+        ids = self._look_up([" " + distinct[i] if i < len(distinct) else distinct[i - len(distinct)] for i in used.tolist()])
+        chosen = place[index].tolist()
+        end = array("I", [end_id]).tobytes()
+        out = [b"".join([ids[i] for i in chosen[a:b]]) + end for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+        offsets = np.concatenate([[0], np.cumsum([len(t) // 4 for t in out])]).astype(np.int64)
+        return np.frombuffer(b"".join(out), np.uint32), offsets
