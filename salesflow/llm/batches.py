@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salesflow.session import work_dir
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 
 def as_binary(texts: pa.Array) -> pa.Array:

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -30,7 +30,7 @@ def tokenizer_spec(name: str, folder: str | None = None) -> str:
 
 class Encoder:
     """Encodes texts with a tokenizer definition.  Special tokens in a text are
-    ordinary text.  The ids of the first 300,000 distinct words stay in memory."""
+    ordinary text.  The ids of the first 150,000 distinct words stay in memory."""
 
     def __init__(self, spec: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
