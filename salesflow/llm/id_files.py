@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesflow.llm.batches import slices
-from salesflow.llm.tokens import Encoder, tokenizer_spec
+from salesflow.llm.tokens import encoder, tokenizer_spec
 from salesflow.session import work_dir
 from salesflow.sources import load
 
@@ -148,12 +148,12 @@ def write_id_files(
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         name = f"ids-{task.partitionId():06d}-{task.taskAttemptId()}.planes"
-        encoder, total = Encoder(spec), 0
+        tokens, total = encoder(spec), 0
         with store.open_output_stream(f"{root}/{name}") as file:
             writer = IdWriter(file)
             for batch in batches:
                 for at, part in slices(batch.column(1), SLICE):
-                    ids, offsets = encoder.encode(part, end_id)
+                    ids, offsets = tokens.encode(part, end_id)
                     writer.add(batch.column(0).slice(at, len(part)), ids, offsets)
                     total += len(ids)
             writer.close()

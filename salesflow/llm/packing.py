@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.llm.batches import slices, spread, stored
-from salesflow.llm.tokens import Encoder, tokenizer_spec
+from salesflow.llm.tokens import encoder, tokenizer_spec
 from salesflow.sources import load
 
 CAPACITY = 4096
@@ -32,10 +32,10 @@ def token_pieces(docs: DataFrame, spec: str, end_id: int, capacity: int = CAPACI
     longer than ``capacity``: doc_id, piece, start, length and ids_crc32."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(spec)
+        tokens = encoder(spec)
         for batch in batches:
             for at, part in slices(batch.column(1), SLICE):
-                ids, offsets = encoder.encode(part, end_id)
+                ids, offsets = tokens.encode(part, end_id)
                 lengths = np.diff(offsets)
                 many = -(-lengths // capacity)
                 row = np.repeat(np.arange(len(part)), many)

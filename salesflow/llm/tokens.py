@@ -11,14 +11,20 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from salesflow.llm.batches import buffers
+
 REMEMBERED = 150_000
 SPACE = re.compile(r"(?<=\S) (?=\S)")
+# A control character that texts hardly have parts the words that are encoded in one call.
+BREAK = " \x01"
+JOINED_WORDS = 64
+JOINABLE = re.compile(r" [^\s\x01](?:[^\x01]*[^\s\x01])?")
 
 
 def tokenizer_spec(name: str, folder: str | None = None) -> str:
@@ -38,24 +44,52 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True
+        self.break_ids = self._ids([BREAK])[0]
         self.known: dict[str, bytes] = {}
 
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, as 32-bit integers in native order.
+
+        Words after a space are encoded many at a time, each followed by a
+        break, which costs less than a call for each.  The others, and all if
+        the breaks can't be told apart in the result, are encoded one by one.
+        """
+        out: list[bytes | None] = [None] * len(words)
+        joined = [k for k, word in enumerate(words) if JOINABLE.fullmatch(word)] if len(self.break_ids) else []
+        if joined:
+            runs = [joined[k : k + JOINED_WORDS] for k in range(0, len(joined), JOINED_WORDS)]
+            ids = np.concatenate(self._ids([BREAK.join([*(words[k] for k in run), ""]) for run in runs]))
+            after = np.flatnonzero(ids == self.break_ids[-1]) + 1
+            if len(after) == len(joined):
+                data, starts, ends = ids.tobytes(), np.append(0, after[:-1]), after - len(self.break_ids)
+                for k, start, end in zip(joined, (4 * starts).tolist(), (4 * ends).tolist()):
+                    out[k] = data[start:end]
+        rest = [k for k, ids in enumerate(out) if ids is None]
+        for k, ids in zip(rest, self._ids([words[k] for k in rest])):
+            out[k] = ids.tobytes()
+        return out
+
     def _look_up(self, words: list[str]) -> list[bytes]:
-        """The ids of each word, as 32-bit integers in native order."""
-        found = [self.known.get(w) for w in words]
+        found = list(map(self.known.get, words))
         new = [k for k, ids in enumerate(found) if ids is None]
-        for k, encoding in zip(new, self.tokenizer.encode_batch_fast([words[k] for k in new], add_special_tokens=False)):
-            found[k] = array("I", encoding.ids).tobytes()
+        for k, ids in zip(new, self._encode_words([words[k] for k in new])):
+            found[k] = ids
         self.known.update((words[k], found[k]) for k in new[: max(0, REMEMBERED - len(self.known))])
         return found
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` (a large_binary array without nulls), each text
         followed by ``end_id``, and where each text starts and the last ends."""
+        if not len(texts):
+            return np.empty(0, np.uint32), np.zeros(1, np.int64)
         strings = pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.large_string())
         pieces = pc.split_pattern(strings, " ")
         words = pieces.flatten().dictionary_encode()
-        if any(w != w.strip() or not w for w in words.dictionary.to_pylist()):
+        trimmed = pc.utf8_trim_whitespace(words.dictionary)
+        if pc.any(pc.or_(pc.not_equal(trimmed, words.dictionary), pc.equal(trimmed, ""))).as_py():
             pieces = pa.array([SPACE.split(t) for t in strings.to_pylist()], pa.large_list(pa.large_string()))
             words = pieces.flatten().dictionary_encode()
         index = words.indices.to_numpy(zero_copy_only=False).astype(np.int64)
@@ -69,8 +103,13 @@ class Encoder:
         used = np.flatnonzero(seen)
         place = np.cumsum(seen) - 1
         ids = self._look_up([" " + distinct[i] if i < len(distinct) else distinct[i - len(distinct)] for i in used.tolist()])
-        chosen = place[index].tolist()
-        end = array("I", [end_id]).tobytes()
-        out = [b"".join([ids[i] for i in chosen[a:b]]) + end for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-        offsets = np.concatenate([[0], np.cumsum([len(t) // 4 for t in out])]).astype(np.int64)
-        return np.frombuffer(b"".join(out), np.uint32), offsets
+        ids.append(np.array([end_id], np.uint32).tobytes())
+        order = np.insert(place[index], bounds[1:], len(used))
+        data, at = buffers(pa.array(ids, pa.large_binary()).take(pa.array(order)))
+        return data.view(np.uint32), at[bounds + np.arange(len(bounds))] // 4
+
+
+@lru_cache(maxsize=1)
+def encoder(spec: str) -> Encoder:
+    """The encoder for ``spec``, kept for the later tasks of a Python worker."""
+    return Encoder(spec)

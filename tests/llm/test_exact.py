@@ -11,7 +11,7 @@ from tests.llm.rows import SCHEMA, documents, prose, words
 from tokenizers import Tokenizer
 
 from salesflow.llm import decontaminate, id_files, licenses, near_text, packing, suffix_repeats, vectors
-from salesflow.llm.tokens import tokenizer_spec
+from salesflow.llm.tokens import encoder, tokenizer_spec
 from salesflow.session import work_dir
 
 
@@ -76,6 +76,20 @@ def encoded(name: str, text: str | None, end: int) -> np.ndarray:
     return np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [end], "<u4")
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_encode_like_whole_texts(name):
+    import pyarrow as pa
+
+    # Made up for the test: odd spaces, control characters and marks.
+    texts = [
+        "", " ", "  a  b ", "a\nb c", "\n\n x", "x \x01 y z", "a \x01", "\x01\x01 b c\x01d e", "a\x1c b \x85 c\xa0 d", "1 22 333",
+        "it's we'll 's ,'s", " \u0301a b\u0301 \u0301 c", "ΑΣ ΑΣ. b", "<|endoftext|> a<|endoftext|>", "日本 語" * 50, prose(7, 400),
+    ]
+    ids, offsets = encoder(tokenizer_spec(name)).encode(pa.array([t.encode() for t in texts], pa.large_binary()), 1)
+    for text, start, end in zip(texts, offsets[:-1], offsets[1:]):
+        assert ids[start:end].tolist() == encoded(name, text, 1).tolist()
+
+
 def test_id_files(spark):
     rows = documents() + [(1, "<|endoftext|> is text here")]
     folder = work_dir(spark, "test-ids")
