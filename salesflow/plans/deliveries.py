@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from salesflow.functions.numeric import present
 from salesflow.operators.aggregate import totals_with_grand_total
 from salesflow.plans.exports import SALES_TEXT_SCHEMA
-from salesflow.sources.files import read_json_lines
+from salesflow.session import work_dir
+from salesflow.sources.files import read_json_lines, write_parquet
 
 
 def delivered_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,9 +36,14 @@ def reconcile_files(sales: DataFrame, file_col: str = "batch_file") -> DataFrame
     return totals_with_grand_total(sales, file_col, present("amount"), "total_amount")
 
 
-def file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-file amount totals and the grand total of a delivery folder."""
-    return reconcile_files(delivered_sales(spark, folder))
+def file_reconciliation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Per-file amount totals and the grand total of a delivery folder.
+
+    The mean amount per region is written as Parquet to ``region_means`` under ``out``.
+    """
+    outputs = reconcile_delivery(spark, folder)
+    write_parquet(outputs["region_means"], f"{out or work_dir(spark, 'file_reconciliation')}/region_means")
+    return outputs["files"]
 
 
 MEAN_AMOUNT_PER_REGION_SQL = """

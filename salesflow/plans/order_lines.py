@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from salesflow.functions.lookup import map_lookup
 from salesflow.operators.aggregate import monthly_series, ranked
 from salesflow.operators.joins import unique_lookup
+from salesflow.session import work_dir
+from salesflow.sources.files import run_concurrently, write_parquet
 from salesflow.sources.tables import load
 
 # Category of each sub-category in the order-line catalogue.
@@ -165,6 +167,14 @@ def regional_outputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
-def regional_report(spark: SparkSession, root: str) -> DataFrame:
-    """Geolocated totals of sales, profit and quantity per district."""
-    return regional_outputs(spark, root)["districts"]
+def regional_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Geolocated totals of sales, profit and quantity per district.
+
+    The side outputs of :func:`regional_outputs` are written as Parquet, each to
+    the folder of its name under ``out``.
+    """
+    out = out or work_dir(spark, "regional_report")
+    outputs = regional_outputs(spark, root)
+    report = outputs.pop("districts")
+    run_concurrently(*(lambda name=name, df=df: write_parquet(df, f"{out}/{name}") for name, df in outputs.items()))
+    return report

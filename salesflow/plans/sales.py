@@ -9,7 +9,7 @@ key instead of one per sale.  Revenue is the double sum of present amounts
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesflow.functions.dates import month_start
@@ -262,8 +262,8 @@ FROM per
 def region_revenue_share(spark: SparkSession, root: str) -> DataFrame:
     """Sales, revenue and share of all revenue per region name (null for unknown regions).
 
-    The shares add up to 1 (null when all revenue is 0); the total is a scalar
-    subquery over the per-region result, so it costs no second pass over the
+    The shares add up to 1 (null when all revenue is 0); the total is a
+    window over the few per-region rows, so it costs no second pass over the
     sales.
     """
     partial = _partial(_sales(spark, root), "region_id")
@@ -273,7 +273,7 @@ def region_revenue_share(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("region_name")
         .agg(F.sum("_n").alias("transactions"), F.sum("_revenue").alias("revenue"))
     )
-    total = per.agg(F.sum("revenue")).scalar()
+    total = F.sum("revenue").over(Window.partitionBy())
     return per.withColumn("revenue_share", F.when(total != 0, F.col("revenue") / total))
 
 

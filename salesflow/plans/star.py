@@ -40,15 +40,21 @@ def read_processed(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(PROCESSED_SCHEMA).parquet(table).select(*PROCESSED_COLUMNS)
 
 
-def run_star_etl(spark: SparkSession, folder: str, table: str | None = None, prefix: str = FACT_PREFIX) -> dict[str, DataFrame]:
+def run_star_etl(
+    spark: SparkSession, folder: str, table: str | None = None, prefix: str = FACT_PREFIX, report: str | None = None
+) -> dict[str, DataFrame]:
     """Read the fact files by name prefix from ``folder`` (which also holds the
     products and regions tables), write the processed-sales table and report
-    revenue per category from the written table."""
+    revenue per category from the written table, as Parquet in the folder
+    ``report`` if one is given."""
     table = table or work_dir(spark, "processed_sales")
     facts = read_fact_files(spark, folder, prefix)
     write_processed(processed_sales(facts, load(spark, folder, "products"), load(spark, folder, "regions")), table)
     written = read_processed(spark, table)
-    return {"processed": written.select(*PROCESSED_COLUMNS), "category_revenue": category_revenue_of(written), "table": table}
+    revenue = category_revenue_of(written)
+    if report:
+        write_parquet(revenue, report)
+    return {"processed": written.select(*PROCESSED_COLUMNS), "category_revenue": revenue, "table": table}
 
 
 def category_revenue_of(processed: DataFrame) -> DataFrame:

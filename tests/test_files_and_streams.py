@@ -3,11 +3,12 @@ table refreshes one year, and the live monitor survives a restart.  All rows
 here are made up for the tests."""
 
 import datetime
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from salesflow.plans import deliveries, star
+from salesflow.plans import deliveries, order_lines, sales, star
 from salesflow.plans.exports import SALES_TEXT_SCHEMA, ingest_sales_json
 from salesflow.sources.files import (
     read_csv,
@@ -177,8 +178,9 @@ def test_json_lines_schema_inference_when_no_schema(spark, tmp_path):
 def test_reconcile_delivery_side_output(spark, tmp_path):
     sales = _sales(spark).withColumn("region_id", F.col("region_id").cast("bigint"))
     write_json_lines(sales, str(tmp_path / "in"), one_folder_per="batch_file")
-    out = deliveries.reconcile_delivery(spark, str(tmp_path / "in"))
-    assert {r.region_id: r.mean_amount for r in out["region_means"].collect()} == {1: 1.75, 2: 3.0}
+    deliveries.file_reconciliation(spark, str(tmp_path / "in"), out=str(tmp_path / "out"))
+    means = spark.read.parquet(str(tmp_path / "out/region_means")).collect()
+    assert {r.region_id: r.mean_amount for r in means} == {1: 1.75, 2: 3.0}
 
 
 def test_monitor_on_a_timed_trigger_can_be_stopped(spark, tmp_path):
@@ -205,3 +207,17 @@ def test_monitor_state_partitions_do_not_leak_into_the_session(spark, tmp_path):
     query.awaitTermination()
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert [tuple(r) for r in latest_snapshot(spark, str(tmp_path / "s")).collect()] == [("1", 1, 1.0)]
+
+
+def test_regional_report_writes_its_side_outputs(spark, tmp_path):
+    root = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    order_lines.regional_report(spark, root, out=str(tmp_path))
+    for name, df in order_lines.regional_outputs(spark, root).items():
+        if name != "districts":
+            assert spark.read.parquet(f"{tmp_path}/{name}").count() == df.count() > 0
+
+
+def test_region_share_reads_the_sales_once(spark):
+    root = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    plan = sales.region_revenue_share(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("transactions.parquet") == 1

@@ -151,7 +151,9 @@ def test_jobs_accept_empty_tables(spark, tmp_path):
         job(spark, empty).collect()
     folder = str(tmp_path / "facts")
     exports.write_fact_folder(spark, empty, folder)
-    assert star.run_star_etl(spark, folder, str(tmp_path / "processed"))["processed"].count() == 0
+    report = str(tmp_path / "report")
+    assert star.run_star_etl(spark, folder, str(tmp_path / "processed"), report=report)["processed"].count() == 0
+    assert spark.read.parquet(report).count() == 0
     assert latest_snapshot(spark, str(tmp_path / "no-snapshots")).count() == 0
     assert [tuple(r) for r in daily_units.best_worst_label(spark, empty).collect()] == [(None, None, None, None)]
 
