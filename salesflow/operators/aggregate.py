@@ -26,22 +26,22 @@ def monthly_series(
 
     ``measures`` maps output names to aggregate expressions.  Months with no
     rows are listed too; with ``zero_fill`` their measures (and any measure
-    with no present value) are 0.  The month spine is built from the one-row
-    min/max of the aggregated months, so its size is the calendar span, never
-    the row count; rows without a timestamp are left out.
+    with no present value) are 0.  Each month is followed by the empty ones up to
+    the next, found in a window over the aggregated months, so the rows are read
+    once; rows without a timestamp are left out.
     """
     monthly = df.where(F.col(ts).isNotNull()).groupBy(month_start(ts).alias("_month")).agg(
         *[expr.alias(name) for name, expr in measures.items()]
     )
-    spine = monthly.agg(F.min("_month").alias("lo"), F.max("_month").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("_month")
-    )
-    filled = spine.join(monthly, "_month", "left")
+    last_empty = F.add_months(F.lead("_month").over(Window.orderBy("_month")), -1)
+    months = F.sequence("_month", F.coalesce("_last", "_month"), F.expr("INTERVAL 1 MONTH"))
+    filled = monthly.withColumn("_last", last_empty).withColumn("_listed", F.explode(months))
+    present_only = {name: F.when(F.col("_listed") == F.col("_month"), F.col(name)) for name in measures}
     values = [
-        (F.coalesce(F.col(name), F.lit(0).cast(filled.schema[name].dataType)) if zero_fill else F.col(name)).alias(name)
-        for name in measures
+        (F.coalesce(value, F.lit(0).cast(filled.schema[name].dataType)) if zero_fill else value).alias(name)
+        for name, value in present_only.items()
     ]
-    return filled.select(month_end("_month").alias(label), *values)
+    return filled.select(month_end("_listed").alias(label), *values)
 
 
 def ranked(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:

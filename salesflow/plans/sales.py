@@ -343,16 +343,15 @@ def repeat_buyer_rate(spark: SparkSession, root: str) -> DataFrame:
     month (in any region), and their share.
 
     Sales are first reduced to distinct (customer, region, month) triples; a
-    customer's first month comes from those, so the join is between two
-    aggregates keyed by customer, never between raw sales.
+    customer's first month is a window over those, so the sales are read once.
     """
     sales = _sales(spark, root).where(F.col("customer_id").isNotNull() & F.col("ts").isNotNull())
     visits = sales.select("customer_id", "region_id", month_start("ts").alias("month")).distinct()
-    first = visits.groupBy("customer_id").agg(F.min("month").alias("_first"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
     regions = broadcast_if_small(load(spark, root, "regions").select("region_id", "region_name"))
     returning = F.when(F.col("_first") < F.col("month"), F.col("customer_id"))
     return (
-        visits.join(first, "customer_id", "inner")
+        visits.withColumn("_first", first)
         .join(regions, "region_id", "left")
         .groupBy("region_name", "month")
         .agg(

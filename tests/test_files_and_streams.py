@@ -217,7 +217,8 @@ def test_regional_report_writes_its_side_outputs(spark, tmp_path):
             assert spark.read.parquet(f"{tmp_path}/{name}").count() == df.count() > 0
 
 
-def test_region_share_reads_the_sales_once(spark):
+@pytest.mark.parametrize("job", [sales.region_revenue_share, sales.repeat_buyer_rate, sales.monthly_transaction_totals])
+def test_report_reads_the_sales_once(spark, job):
     root = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
-    plan = sales.region_revenue_share(spark, root)._jdf.queryExecution().executedPlan().toString()
+    plan = job(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("transactions.parquet") == 1
