@@ -31,7 +31,9 @@ def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """``texts`` as large_binary in runs of about ``max_bytes`` (a longer text
-    is a run of its own), each with the position of its first text."""
+    is a run of its own), each with the position of its first text.  After the
+    last one, memory that Arrow no longer uses goes back to the system: Python
+    workers outlive their tasks and would hold on to it."""
     whole = as_binary(texts)
     _, offsets = buffers(whole)
     at = 0
@@ -39,6 +41,7 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int,
         end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + max_bytes, "right")) - 1)
         yield at, whole.slice(at, end - at)
         at = end
+    pa.default_memory_pool().release_unused()
 
 
 def text_column(function: Callable[[pa.Array], pa.Array], returns: str, text: Column) -> Column:

@@ -28,7 +28,7 @@ from salesflow.sources import load
 
 MAGIC = b"IDPLANES"
 BLOCK_IDS = 1 << 16
-SLICE = 4 << 20
+SLICE = 2 << 20
 
 
 class IdWriter:

@@ -24,7 +24,7 @@ from salesflow.sources import load
 CAPACITY = 4096
 GROUP_PIECES = 50_000
 PATIENCE = 20
-SLICE = 4 << 20
+SLICE = 2 << 20
 
 
 def token_pieces(docs: DataFrame, spec: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
