@@ -1,8 +1,8 @@
 """Joins to dimension tables.
 
 Facts are large and dimensions grow too, so nothing is broadcast on faith:
-:func:`broadcast_if_small` counts at most ``max_rows + 1`` rows of the (already
-projected) dimension and only then hints a broadcast; beyond the bound the join
+:func:`broadcast_if_small` measures at most ``max_rows + 1`` rows of the (already
+projected) dimension and only then hints a broadcast; beyond the bounds the join
 stays a shuffle join, where adaptive execution still splits skewed keys.
 """
 
@@ -12,8 +12,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 256 << 20
 # Session setting that overrides the default bound (0 turns hinted broadcasts off).
 BROADCAST_MAX_ROWS_KEY = "salesflow.broadcast.maxRows"
 
@@ -23,20 +25,24 @@ def broadcast_if_small(
     max_rows: int | None = None,
     bounded_by: DataFrame | None = None,
 ) -> DataFrame:
-    """Hint a broadcast of ``df`` only if it holds at most ``max_rows`` rows.
+    """Hint a broadcast of ``df`` only if it holds at most ``max_rows`` rows and
+    256 MB (the text it holds, and 8 bytes for every other value).
 
     ``max_rows`` defaults to the session setting ``salesflow.broadcast.maxRows``
     or 1,000,000.  ``bounded_by`` is a cheaper frame with at least as many rows
-    as ``df`` (for example the raw table behind an aggregate of it); counting
-    it instead avoids computing ``df`` twice.
+    as ``df`` (for example the raw table behind an aggregate of it); measuring
+    it instead avoids computing ``df`` twice.  Don't pass aggregates of facts:
+    adaptive execution picks their join from real sizes.
     """
     if max_rows is None:
         max_rows = int(df.sparkSession.conf.get(BROADCAST_MAX_ROWS_KEY, str(BROADCAST_MAX_ROWS)))
     if max_rows <= 0:
         return df
     probe = df if bounded_by is None else bounded_by
-    rows = probe.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    texts = [f.name for f in probe.schema if f.name in df.columns and isinstance(f.dataType, (StringType, BinaryType))]
+    size = sum((F.coalesce(F.octet_length(F.col(c)), F.lit(0)) for c in texts), F.lit(8 * len(df.columns)))
+    rows, held = probe.select(size.cast("long").alias("size")).limit(max_rows + 1).agg(F.count("size"), F.sum("size")).first()
+    return F.broadcast(df) if rows <= max_rows and (held or 0) <= BROADCAST_MAX_BYTES else df
 
 
 def unique_lookup(

@@ -142,21 +142,20 @@ def late_sales_by_file(spark: SparkSession, root: str) -> DataFrame:
 
     A sale is late when its day is earlier than the latest sale day already
     delivered by the files that sort before its own (file names sort in
-    arrival order).  Sales are reduced to one row per file; the running
-    maximum over the file list is range-partitioned like any other, and it is
-    then attached to every sale by file.
+    arrival order).  Sales are reduced to one row per file and day before the
+    running maximum over the file list is attached to them.
     """
     sales = load(spark, root, "transactions")
+    daily = sales.groupBy("batch_file", "ts").agg(F.count(F.lit(1)).alias("_n"))
     per_file = sales.groupBy("batch_file").agg(F.max("ts").alias("_last"))
     seen = with_running_max(per_file, "batch_file", "_last", "seen_until").drop("_last")
     late = F.col("ts") < F.col("seen_until")
     return (
-        sales.select("batch_file", "ts")
-        .join(broadcast_if_small(seen, bounded_by=per_file), "batch_file", "inner")
+        daily.join(seen, "batch_file", "inner")
         .groupBy("batch_file", "seen_until")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count(F.when(late, F.lit(1))).alias("late_rows"),
+            F.sum("_n").alias("rows"),
+            F.sum(F.when(late, F.col("_n")).otherwise(0)).alias("late_rows"),
             F.max(F.when(late, F.datediff(F.col("seen_until"), F.col("ts")))).alias("max_delay_days"),
         )
         .select("batch_file", "rows", "late_rows", "max_delay_days", "seen_until")

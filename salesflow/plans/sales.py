@@ -16,6 +16,8 @@ from salesflow.functions.dates import month_start
 from salesflow.functions.numeric import present
 from salesflow.operators.aggregate import monthly_series, top_k
 from salesflow.operators.joins import broadcast_if_small
+from salesflow.session import work_dir
+from salesflow.sources.files import write_parquet
 from salesflow.sources.tables import load
 
 
@@ -226,15 +228,18 @@ ORDER BY r.rank
 def top_products_revenue(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` products with the highest revenue, ties to the smaller id.
 
-    Only the ``k`` winners are joined to the catalogue, so the join is bounded
-    by ``k`` whatever the catalogue size.
+    The winners are written first.  The catalogue is then reduced to their ids
+    where it is read, so it is never shuffled whatever its size.
     """
     per = _partial(_sales(spark, root), "product_id").where(F.col("_revenue").isNotNull())
     best = top_k(per, k, [F.col("_revenue").desc(), F.col("product_id").asc()])
+    path = work_dir(spark, "top_products")
+    write_parquet(best, path)
+    best = spark.read.schema(best.schema).parquet(path)
     products = load(spark, root, "products").select("product_id", "product_name", "category")
+    named = products.join(F.broadcast(best.select("product_id")), "product_id", "left_semi")
     return (
-        F.broadcast(best)
-        .join(products, "product_id", "left")
+        best.join(F.broadcast(named), "product_id", "left")
         .select(
             "product_id",
             "product_name",

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesflow.operators.joins import broadcast_if_small
 
 # Standard CSV: a quote inside a value is doubled, nothing is trimmed, and a
 # quoted value may span lines.
@@ -97,7 +96,7 @@ def write_json_lines(
                 F.greatest(F.ceil(F.count(F.lit(1)) / int(max_records)), F.lit(1)).alias("_pieces")
             )
             keyed = (
-                keyed.join(broadcast_if_small(sizes), key, "left")
+                keyed.join(sizes, key, "left")
                 .withColumn("_piece", F.pmod(F.monotonically_increasing_id(), F.col("_pieces")))
                 .repartition(key, "_piece")
                 .drop("_pieces", "_piece")

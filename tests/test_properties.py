@@ -104,6 +104,24 @@ def test_broadcast_hint_needs_a_small_dimension(spark):
     assert broadcast_if_small(dim, max_rows=5) is not dim
 
 
+def test_broadcast_hint_needs_few_bytes(spark, monkeypatch):
+    from salesflow.operators import joins
+
+    monkeypatch.setattr(joins, "BROADCAST_MAX_BYTES", 1000)
+    wide = spark.range(5).selectExpr("id", "repeat('x', 300) AS name")
+    assert joins.broadcast_if_small(wide) is wide
+    assert joins.broadcast_if_small(wide.select("id")) is not wide
+
+
+def test_top_products_never_shuffle_the_catalogue(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = sales.top_products_revenue(spark, ROOT)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+
+
 def test_hot_region_is_split_when_the_join_shuffles(spark):
     from salesflow.plans.star import processed_sales
 
