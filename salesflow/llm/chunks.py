@@ -25,6 +25,11 @@ SHORTEST = 12
 LONGEST = 128
 PASSAGE_WORDS = 16
 SPACES = np.isin(np.arange(256), [9, 10, 13, 32])
+# First two UTF-8 bytes of characters in scripts that put no spaces between words:
+# Thai to Tibetan, Myanmar, Khmer, kana, and Chinese characters.
+UNSPACED = np.zeros(1 << 16, bool)
+for _low, _high in ((0xE0B8, 0xE0BF), (0xE180, 0xE182), (0xE19E, 0xE19F), (0xE381, 0xE383), (0xE390, 0xE9BF), (0xF0A0, 0xF0B3)):
+    UNSPACED[_low : _high + 1] = True
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -38,6 +43,14 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def half_words(data: np.ndarray) -> np.ndarray:
+    """Twice the number of words that end before each byte, and in all.  Two
+    characters of a script without spaces count as a word."""
+    count = 2 * SPACES[data].astype(np.int64)
+    count[:-1] += UNSPACED[data[:-1].astype(np.uint16) << np.uint16(8) | data[1:]]
+    return np.concatenate([[0], np.cumsum(count)])
+
+
 def chunk(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start of every chunk of ``texts`` (large_binary, no nulls), a digest of it
     and the next chunk, and the first chunk of each text.  The last chunk of a
@@ -83,7 +96,8 @@ def without_passages(
     A passage stays where the smallest ``doc_id`` has it, or first within that
     text, and goes everywhere else.  Whole chunks go, in runs of at least
     ``words`` words, so a passage of 50 words is found although its edges, up to
-    the next cut, stay.  A null text stays null.  The text of a row without id
+    the next cut, stay.  Where a script has no spaces between words, two
+    characters count as one.  A null text stays null.  The text of a row without id
     stays too and isn't compared.  Rows that share an id count as one document,
     of which each keeps its text.
     """
@@ -116,7 +130,7 @@ def without_passages(
         for at, part in slices(texts):
             starts, digests, first = chunk(part)
             data, offsets = buffers(part)
-            spaces = np.concatenate([[0], np.cumsum(SPACES[data])])
+            halves = half_words(data)
             for k in range(len(part)):
                 if not texts[at + k].is_valid:
                     out.append({"text": None, "spans": []})
@@ -130,7 +144,7 @@ def without_passages(
                 edge = np.flatnonzero(np.diff(np.concatenate([[0], gone.astype(np.int8), [0]])))
                 bounds = np.append(starts[first[k] : first[k + 1]], offsets[k + 1])[edge]
                 runs = bounds.reshape(-1, 2)
-                runs = runs[spaces[runs[:, 1]] - spaces[runs[:, 0]] + (runs[:, 1] == offsets[k + 1]) >= words]
+                runs = runs[halves[runs[:, 1]] - halves[runs[:, 0]] + 2 * (runs[:, 1] == offsets[k + 1]) >= 2 * words]
                 kept = np.append(base, runs.ravel()).tolist() + [offsets[k + 1]]
                 value = b"".join(data[a:b].tobytes() for a, b in zip(kept[::2], kept[1::2]))
                 spans = [{"start": int(a - base), "end": int(b - base)} for a, b in runs]

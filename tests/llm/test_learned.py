@@ -1,5 +1,7 @@
 """Learned and approximate operators, the pipeline, and empty tables."""
 
+import random
+
 import corpus_pipeline
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +49,17 @@ def test_repeated_passage_goes_from_the_later_document(spark):
     assert found[None].deduplicated.text == rows[0][1] and found[30].deduplicated.text is None
 
 
+def test_repeated_passage_without_spaces(spark):
+    # Made-up strings of Chinese characters and of Thai letters.
+    for low, high in ((0x4E00, 0x9000), (0x0E01, 0x0E2E)):
+        pick = random.Random(low)
+        own, passage, other = ("".join(chr(pick.randint(low, high)) for _ in range(n)) for n in (300, 600, 300))
+        found = chunks.without_passages(spark.createDataFrame([(1, own + passage), (2, other + passage)], SCHEMA)).collect()
+        left = {r.doc_id: r.deduplicated.text for r in found}
+        assert left[1] == own + passage
+        assert left[2].startswith(other) and passage[100:500] not in left[2] and len(left[2]) < 500
+
+
 def test_passages_in_odd_texts(spark):
     rows = documents()
     for row in chunks.without_passages(spark.createDataFrame(rows, SCHEMA)).collect():
