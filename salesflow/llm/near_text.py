@@ -183,6 +183,45 @@ def link_groups(bags: Bags, similarity: float = SIMILARITY) -> tuple[np.ndarray,
     return group, head
 
 
+def unsettled(placed: DataFrame) -> DataFrame:
+    """Where to compare documents that share a band but no group yet.
+
+    ``placed`` has doc_id, bytes, band, group and ``head`` (whether the document
+    was compared with all other heads).  Returns doc_id, proposed (a band), block
+    and blocks.  A band too large for one task is dealt into blocks.  Every two
+    of them meet, but for two of the band's largest group or two of heads.
+    """
+    sizes = placed.groupBy("band", "group").agg(F.sum("bytes").alias("bytes"), F.bool_and("head").alias("heads"))
+    mixed = (
+        sizes.groupBy("band")
+        .agg(F.max(F.struct("bytes", "group")).alias("main"), F.count("*").alias("groups"), F.bool_and("heads").alias("heads"))
+        .where((F.col("groups") > 1) & ~F.col("heads"))
+    )
+    kind = F.when(F.col("group") == F.col("main.group"), 0).when(F.col("head"), 1).otherwise(2)
+    rows = placed.join(mixed.select("band", "main"), "band").select("doc_id", "bytes", "band", kind.alias("kind"))
+    needed = [F.ceil(F.sum(F.when(F.col("kind") == k, F.col("bytes")).otherwise(0)) / BLOCK_BYTES) for k in range(3)]
+    widths = rows.groupBy("band").agg(
+        F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("members"), F.sum("bytes").alias("bytes"), F.array(*needed).alias("width")
+    )
+    # Bands with the same members are compared once.
+    widths = widths.groupBy("members", "bytes").agg(F.min(F.struct("band", "width")).alias("one")).select("one.*", "bytes")
+    first = F.array(F.lit(0), F.col("width")[0], F.col("width")[0] + F.col("width")[1])
+    whole = F.col("bytes") <= BLOCK_BYTES
+    total = F.when(whole, 1).otherwise(F.col("width")[0] + F.col("width")[1] + F.col("width")[2])
+    own = F.when(whole, 0).otherwise(F.get(first, F.col("kind")) + F.pmod(F.xxhash64("doc_id"), F.get("width", F.col("kind"))))
+    other_kind = F.when(F.col("other") < first[1], 0).when(F.col("other") < first[2], 1).otherwise(2)
+    return (
+        rows.drop("bytes").join(widths, "band")
+        .withColumn("own", own).withColumn("total", total.cast("bigint"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("total") - 1)))
+        .where(whole | (F.col("kind") != other_kind) | (F.col("kind") == 2))
+        .select(
+            "doc_id", F.col("band").alias("proposed"),
+            (F.least("own", "other") * F.col("total") + F.greatest("own", "other")).alias("block"), F.lit(1).alias("blocks"),
+        )
+    )
+
+
 def near_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents whose shingles have a weighted Jaccard similarity of 0.8
     or more, directly or through others.
@@ -194,7 +233,8 @@ def near_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     Documents with equal bags are compared once.  Two linked documents share a
     band with a probability of at least 0.999.  A proposed group too large for
     one task is dealt into blocks; documents that stand for the groups found in
-    the blocks are then compared across them.
+    the blocks are then compared across them, and last all that share a band but
+    aren't in one group by then.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     sketches = stored(
@@ -245,6 +285,17 @@ def near_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     second = by_group(across, ["proposed", "block"]).mapInArrow(compare, schema)
     links = found.select("doc_id", "grouped").union(second.select("doc_id", "grouped"))
     groups = components(links.select(F.col("doc_id").alias("a"), F.col("grouped").alias("b")), "near-groups")
+    large = blocks.where(F.col("blocks") > 1)
+    if not large.isEmpty():
+        compared = found.groupBy("doc_id").agg(F.bool_and(F.col("text").isNotNull()).alias("head"))
+        placed = (
+            members.join(large, "proposed").join(different, "doc_id").join(compared, "doc_id")
+            .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            .select("doc_id", "bytes", F.explode("bands").alias("band"), F.coalesce("component", "doc_id").alias("group"), "head")
+        )
+        open_ = stored(unsettled(stored(placed, "placed")), "unsettled")
+        third = by_group(rows.join(open_, "doc_id"), ["proposed", "block"]).mapInArrow(compare, schema)
+        groups = components(third.select("doc_id", "grouped").union(groups).toDF("a", "b"), "near-groups")
     classes = (
         different.select("bag", F.col("doc_id").alias("node"))
         .join(groups, "node", "left")

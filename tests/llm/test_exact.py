@@ -151,21 +151,34 @@ def test_licenses(spark):
     assert got == {800: ["mit"], 801: ["all-rights-reserved"], 803: ["all-rights-reserved", "cc-by-nc-4.0"]}
 
 
+def drifting(texts: int) -> list[tuple[int, str]]:
+    """Texts in chains: each differs from the one before in a few words."""
+    rows = []
+    for k in range(texts):
+        if k % 12 == 0:
+            text = prose(1000, 100).split() + prose(1001 + k, 60).split()
+        at = 100 + 5 * (k % 12)
+        text = text[:at] + prose(2000 + k, 5 + k % 4).split() + text[at + 5 :]
+        rows.append((5000 + k * 7919 % 1000, " ".join(text)))
+    return rows
+
+
 @pytest.mark.parametrize("block_bytes", [24 << 20, 4000])
 def test_near_documents(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(near_text, "BLOCK_BYTES", block_bytes)
-    rows = documents() + [(None, prose(1, 300)), (None, None)]
+    rows = documents() + drifting(96) + [(None, prose(1, 300)), (None, None)]
     got = {r.doc_id: (r.class_id, r.kept) for r in near_text.near_documents(spark.createDataFrame(rows, SCHEMA)).collect()}
     bags = {}
     for doc, text in rows[:-2]:
         w = words(text)
         bags[doc] = collections.Counter(tuple(w[k : k + 5]) for k in range(max(len(w) - 4, min(len(w), 1))))
     low = {doc: doc for doc in bags}
+    linked = [
+        (a, b) for a, x in bags.items() for b, y in bags.items() if sum((x & y).values()) >= 0.8 * max(sum((x | y).values()), 1)
+    ]
     for _ in bags:
-        for a, x in bags.items():
-            for b, y in bags.items():
-                if sum((x & y).values()) >= 0.8 * max(sum((x | y).values()), 1):
-                    low[a] = min(low[a], low[b])
+        for a, b in linked:
+            low[a] = min(low[a], low[b])
     assert got.pop(None) == (None, True)
     assert got == {doc: (c, doc == c) for doc, c in low.items()}
 
