@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from salesflow.llm.batches import stored
 from salesflow.llm.chunks import without_passages
 from salesflow.llm.decontaminate import is_contaminated, with_overlap
-from salesflow.llm.language import UNKNOWN, learn_profiles, with_language
+from salesflow.llm.language import UNKNOWN, has_letters, learn_profiles, with_language
 from salesflow.llm.near_text import near_documents
 from salesflow.llm.packing import packed_documents
 from salesflow.llm.tokens import tokenizer_spec
@@ -21,8 +21,12 @@ from salesflow.sources import load
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text or without any letter, which have no language."""
-    named = with_language(docs, learn_profiles(docs), into="_language")
+    """Drop documents without text or without any letter, which have no language.
+    The others stay, also if no document names a language to learn."""
+    profiles = learn_profiles(docs)
+    if not profiles:
+        return docs.where(has_letters())
+    named = with_language(docs, profiles, into="_language")
     return named.where(F.col("_language.name") != UNKNOWN).select(*docs.columns)
 
 

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesflow.llm.batches import slices, spread, text_column
@@ -128,6 +128,11 @@ def with_language(
     return docs.withColumn(into, text_column(identify, "name string, score double", F.col(text)))
 
 
+def has_letters(text: str = "text") -> Column:
+    """Whether a text has any letter; a null text has none."""
+    return text_column(lambda texts: pa.array([len(gram_counts(t)[0]) > 0 for t in texts.to_pylist()], pa.bool_()), "boolean", F.col(text))
+
+
 def held_out(doc_id: str, folds: int, fold: int):
     """Whether a row belongs to the fold that is kept from training."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == fold, F.lit(False))

@@ -80,6 +80,12 @@ def test_empty_tables(spark):
     assert id_files.read_id_files(id_files.write_id_files(docs, folder, tokenizer_spec("byte_bpe_50k.json"), 2), folder).count() == 0
 
 
+def test_documents_stay_without_any_named_language(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, "12 !?"), (3, None), (4, "漢字")], SCHEMA).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_language(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 4}
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     clean = [(1000 + k, prose(500 + k, 150), "xa", "web", 0, k) for k in range(20)]
     item = prose(900, 40)
