@@ -134,8 +134,9 @@ def learn_quality(
     About ``labelled_rows`` texts with a label and ``unlabelled_rows`` others are
     used at most, chosen by a hash of their ids; this bounds what reaches the
     driver.  The class prior is the share of good rows among the labelled ones.
-    The labelled bad rows only calibrate the score.  Without any good row every
-    score is that share (0.5 without labels).
+    The labelled bad rows only calibrate the score.  If every text has a label,
+    the same texts with their labels hidden are the unlabelled ones.  Without any
+    good row every score is that share (0.5 without labels).
     """
     texts = docs.where(F.col("text").isNotNull())
     known = texts.select("doc_id").join(labels.select("doc_id", "quality").dropna().dropDuplicates(["doc_id"]), "doc_id", "left")
@@ -147,11 +148,12 @@ def learn_quality(
     given = ~np.isnan(quality)
     target = quality[given]
     prior = float(target.mean()) if len(target) else 0.5
-    if not target.any() or given.all():
+    if not target.any():
         width = PAIRS + REPEATS
         shift = float(np.log((prior + 1e-3) / (1 - prior + 1e-3)))
         return Model(np.zeros(width), np.ones(width), np.zeros(width + 1), 1.0, shift)
-    return calibrate(fit(values[quality == 1], values[~given], prior), values[given], target)
+    unlabelled = values if given.all() else values[~given]
+    return calibrate(fit(values[quality == 1], unlabelled, prior), values[given], target)
 
 
 def with_quality(docs: DataFrame, model: Model, text: str = "text", into: str = "score") -> DataFrame:

@@ -37,6 +37,15 @@ def test_quality_from_positive_and_unlabelled(spark):
     assert quality.with_quality(docs.limit(1), nothing).first().score == pytest.approx(0.5)
 
 
+def test_quality_when_every_text_has_a_label(spark):
+    # Made-up texts: bad ones are shouted, good ones are plain.
+    rows = [(k, prose(k, 60) if k % 3 else prose(k, 60).upper().replace(" ", "!! "), int(k % 3 > 0)) for k in range(300)]
+    docs = spark.createDataFrame(rows, SCHEMA + ", quality int")
+    model = quality.learn_quality(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))
+    scored = quality.with_quality(docs, model).collect()
+    assert sum((r.score >= 0.7) == (r.quality == 1) for r in scored) >= 285
+
+
 def test_repeated_passage_goes_from_the_later_document(spark):
     passage = prose(50, 55)
     rows = [(k, prose(60 + k, 80) + " " + passage + " " + prose(90 + k, 60)) for k in range(8)] + [(20, prose(70_000, 150))]
