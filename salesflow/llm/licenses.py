@@ -49,17 +49,44 @@ NOTICES = {
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     ],
-    "gpl-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License",
+    "cc-by-nd-4.0": ["This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
+    "cc0-1.0": [
+        "Licensed under CC0 1.0 Universal.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+    ],
+    "epl-2.0": ["made available under the terms of the Eclipse Public License 2.0"],
+    "isc": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
     ],
     "mit": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files",
     ],
+    "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "unlicense": ["This is free and unencumbered software released into the public domain."],
+}
+
+# The GNU licences share one notice.  These parts are short enough that another
+# licence's name or version leaves less than is needed for a match.
+GNU = {
+    "agpl": ("Affero General", ["3"]),
+    "gpl": ("General", ["2", "3"]),
+    "lgpl": ("Lesser General", ["2.1", "3"]),
 }
+for _name, (_title, _versions) in GNU.items():
+    NOTICES[_name] = [f"modify it under the terms of the GNU {_title} Public License"]
+    for _version in _versions:
+        NOTICES[f"{_name}-{_version if '.' in _version else _version + '.0'}"] = [
+            f"GNU {_title} Public License, version {_version}",
+            f"under the terms of the GNU {_title} Public License as published by the Free Software Foundation, "
+            f"either version {_version} of the License",
+        ]
+NOTICES["lgpl-2.0"] = [
+    "under the terms of the GNU Library General Public License as published by the Free Software Foundation, "
+    "either version 2 of the License"
+]
 
 
 @dataclass
@@ -97,7 +124,8 @@ def template_groups(notices: dict[str, list[str]]) -> list[Templates]:
 
 
 def find_notices(texts: pa.Array, groups: list[Templates]) -> list[set[str]]:
-    """The names of the templates that each text contains."""
+    """The names of the templates that each text contains, "gpl" only if no
+    version such as "gpl-3.0" is found."""
     words = words_of(texts)
     found: list[set[str]] = [set() for _ in range(len(texts))]
     for group in groups:
@@ -124,7 +152,7 @@ def find_notices(texts: pa.Array, groups: list[Templates]) -> list[set[str]]:
             for doc in np.unique(text[inside]).tolist():
                 if len(np.unique(shingles[shared[inside & (text == doc)]])) >= CONTAINED * len(wanted):
                     found[doc].add(group.names[template])
-    return found
+    return [{n for n in names if not any(other.startswith(f"{n}-") for other in names)} for names in found]
 
 
 def with_licenses(

@@ -163,6 +163,21 @@ def drifting(texts: int) -> list[tuple[int, str]]:
     return rows
 
 
+def test_every_notice_is_told_from_the_others():
+    import pyarrow as pa
+
+    grant = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} License"
+    usual = grant + " as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    texts = [(name, text) for name, notices in licenses.NOTICES.items() for text in notices] + [
+        ("gpl-2.0", usual.format("General Public", 2)), ("gpl-3.0", usual.format("General Public", 3)),
+        ("agpl-3.0", usual.format("Affero General Public", 3)), ("lgpl-2.1", usual.format("Lesser General Public", 2.1)),
+        ("gpl", grant.format("General Public")),
+    ]
+    assert {"lgpl-3.0", "mpl-2.0", "isc", "cc0-1.0", "unlicense"} <= set(licenses.NOTICES)
+    rows = pa.array([f"{prose(1, 30)} {text} {prose(2, 30)}".encode() for _, text in texts], pa.large_binary())
+    assert licenses.find_notices(rows, licenses.template_groups(licenses.NOTICES)) == [{name} for name, _ in texts]
+
+
 @pytest.mark.parametrize("block_bytes", [24 << 20, 4000])
 def test_near_documents(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(near_text, "BLOCK_BYTES", block_bytes)
