@@ -18,14 +18,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesflow.llm.batches import as_binary, buffers, slices, spread, stored
 from salesflow.llm.groups import by_group
-from salesflow.llm.words import STEP, VALUES, mix, powers
+from salesflow.llm.words import STEP, VALUES, mix, powers, span_hashes
 from salesflow.sources import load
 
 LENGTH = 200
@@ -131,8 +130,33 @@ def repeated_strings(bucket: np.ndarray, before: np.ndarray, many: np.ndarray, t
     return found
 
 
+def open_strings(table: pa.Table, found: np.ndarray, texts: list[bytes]) -> pa.Array:
+    """What other blocks of the same bucket need to know of each row.
+
+    Lists a 128-bit hash of every different string, with its start if it occurs
+    once here, so that it is still open whether it repeats.
+    """
+    rows = np.flatnonzero((table["blocks"].to_numpy() > 1) & np.array([len(t) > 0 for t in texts], bool))
+    many, before, start = (table[c].to_numpy()[rows] for c in ("many", "before", "start"))
+    lengths = np.array([len(texts[k]) for k in rows], np.int64)
+    row = np.repeat(np.arange(len(rows)), many)
+    place = np.arange(len(row)) - np.repeat(np.cumsum(many) - many, many)
+    begin = (np.cumsum(lengths) - lengths)[row] + place
+    data = np.frombuffer(b"".join(texts[k] for k in rows), np.uint8)
+    x, y = (span_hashes(d, begin, begin + LENGTH).view(np.int64) for d in (data, data + np.uint8(101)))
+    known = found[rows[row], before[row] - place]
+    order = np.lexsort((y, x))
+    first = np.ones(len(order), bool)
+    first[order[1:]] = (x[order][1:] != x[order][:-1]) | (y[order][1:] != y[order][:-1])
+    kept = np.flatnonzero(first | ~known)
+    values = [pa.array(x[kept]), pa.array(y[kept]), pa.array((start[row] + place)[kept], mask=known[kept])]
+    offsets = np.searchsorted(rows[row[kept]], np.arange(len(texts) + 1))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(values, ["x", "y", "start"]))
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Find the repeated strings of whole buckets, a few megabytes at a time."""
+    """Find the repeated strings of whole buckets, or blocks of large ones, a few
+    megabytes at a time."""
 
     def solve(table: pa.Table) -> pa.RecordBatch:
         bucket, before, many = (table[c].to_numpy() for c in ("sample", "before", "many"))
@@ -151,18 +175,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = table["start"].to_numpy()[row] + before[row] - (SPAN - 1) + begin
         pairs = pa.StructArray.from_arrays([pa.array(first), pa.array(first + end - begin - 1 + LENGTH)], ["start", "end"])
         spans = pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(texts) + 1)), pa.int32()), pairs)
-        again = table["blocks"].to_numpy() > 1
-        if again.any():  # of equal rows in a block, one is enough for the other blocks
-            seen: set[tuple] = set()
-            for k in np.flatnonzero(again).tolist():
-                key = (bucket[k], before[k], texts[k])
-                again[k] = key not in seen
-                seen.add(key)
-        kept = pa.array([t if k else None for t, k in zip(texts, again)], pa.binary())
-        unused = pa.array(~again)
-        rest = [table[c].combine_chunks() for c in ("a", "b")]
-        rest += [pc.if_else(unused, None, table[c].combine_chunks()) for c in ("sample", "start", "before", "many")]
-        return pa.RecordBatch.from_arrays([*rest, kept, spans], ["a", "b", "sample", "start", "before", "many", "text", "spans"])
+        strings = open_strings(table, found, texts)
+        return pa.RecordBatch.from_arrays([*(table[c].combine_chunks() for c in ("a", "b")), spans, strings], ["a", "b", "spans", "strings"])
 
     held: list[pa.RecordBatch] = []
     size = 0
@@ -174,8 +188,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if size < HELD_BYTES:
                 continue
             table = pa.Table.from_batches(held)
-            bucket = table["sample"].to_numpy()
-            whole = int(np.searchsorted(bucket, bucket[-1]))
+            bucket, block = table["sample"].to_numpy(), table["block"].to_numpy()
+            whole = int(((bucket == bucket[-1]) & (block == block[-1])).argmax())
             if whole:
                 yield solve(table.slice(0, whole))
                 held, size = table.slice(whole).to_batches(), table.slice(whole).nbytes
@@ -183,10 +197,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield solve(pa.Table.from_batches(held))
 
 
-FOUND = (
-    "a bigint, b bigint, sample bigint, start bigint, before bigint, many bigint, text binary, "
-    "spans array<struct<start:bigint,end:bigint>>"
-)
+FOUND = "a bigint, b bigint, spans array<struct<start:bigint,end:bigint>>, strings array<struct<x:bigint,y:bigint,start:bigint>>"
 
 
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -199,7 +210,8 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     passed on, so they may be null or repeat.
 
     Equal texts are handled once.  A bucket with more than 10,000 rows
-    is dealt into blocks; what is different in them meets again afterwards.
+    is dealt into blocks.  Hashes of their different strings, spread over all
+    tasks, then show which occur in several blocks.
     """
     value = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(doc_id).alias("doc_id"), value.alias("text"))
@@ -262,12 +274,14 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                     ["a", "b", "sample", "start", "before", "many", "text", "blocks", "block"],
                 )
 
-    fields = FOUND.split(", spans")[0] + ", blocks bigint, block bigint"
+    fields = "a bigint, b bigint, sample bigint, start bigint, before bigint, many bigint, text binary, blocks bigint, block bigint"
     strings = texts.select("a", "b", "text").join(wanted, ["a", "b"]).mapInArrow(cut, fields)
     found = by_group(strings, ["sample", "block"]).mapInArrow(_compare, FOUND)
-    found = stored(found.where(F.col("text").isNotNull() | (F.size("spans") > 0)), "repeats")
-    rest = found.where(F.col("text").isNotNull()).drop("spans").withColumn("blocks", F.lit(1).cast("bigint"))
-    spans = found.union(by_group(rest, ["sample"]).mapInArrow(_compare, FOUND)).where(F.size("spans") > 0)
+    found = stored(found.where((F.size("strings") > 0) | (F.size("spans") > 0)), "repeats")
+    strings = found.select("a", "b", F.explode("strings").alias("s")).select("a", "b", "s.*")
+    across = strings.withColumn("n", F.count("*").over(Window.partitionBy("x", "y"))).where((F.col("n") > 1) & F.col("start").isNotNull())
+    across = across.select("a", "b", F.array(F.struct("start", (F.col("start") + LENGTH).alias("end"))).alias("spans"))
+    spans = found.where(F.size("spans") > 0).select("a", "b", "spans").union(across)
     spans = spans.groupBy("a", "b").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

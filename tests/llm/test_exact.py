@@ -41,6 +41,18 @@ def test_repeated_substrings(spark, monkeypatch, bucket_rows):
     assert sorted(((r.doc_id, r.n_bytes, r.n_removed, r.kept_sha256) for r in got), key=key) == sorted(want, key=key)
 
 
+def test_no_comparison_holds_a_whole_large_bucket(monkeypatch):
+    import pyarrow as pa
+
+    monkeypatch.setattr(suffix_repeats, "HELD_BYTES", 1)
+    rows = [
+        {"a": k, "b": k, "sample": 5, "start": 0, "before": 0, "many": 1, "text": prose(k, 90).encode()[:200], "blocks": 4, "block": k // 10}
+        for k in range(40)
+    ]
+    batches = [pa.RecordBatch.from_pylist(rows[at : at + 10]) for at in range(0, 40, 10)]
+    assert [b.num_rows for b in suffix_repeats._compare(iter(batches))] == [10] * 4
+
+
 @pytest.mark.parametrize("at_once", [500_000, 30])
 def test_benchmark_overlap(spark, at_once):
     item = prose(20, 40)
