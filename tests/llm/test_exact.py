@@ -210,6 +210,17 @@ def test_near_documents(spark, monkeypatch, block_bytes):
     assert got == {doc: (c, doc == c) for doc, c in low.items()}
 
 
+@pytest.mark.parametrize("block_bytes", [1000, 15])
+def test_members_of_two_groups_meet(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(near_text, "BLOCK_BYTES", block_bytes)
+    placed = [(1, 10, 7, 1, True), (2, 10, 7, 1, False), (3, 10, 7, 3, True), (4, 10, 7, 3, False)]
+    rows = spark.createDataFrame(placed, "doc_id bigint, bytes bigint, band bigint, group bigint, head boolean")
+    tasks = collections.defaultdict(set)
+    for row in near_text.unsettled(rows).collect():
+        tasks[row.proposed, row.block].add(row.doc_id)
+    assert all(any(pair <= task for task in tasks.values()) for pair in ({1, 4}, {2, 3}, {2, 4}))
+
+
 def test_near_vectors(spark):
     random = np.random.default_rng(4)
     base = random.normal(size=(40, 16))
