@@ -11,19 +11,21 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salesflow.llm.batches import slices, spread, stored
 from salesflow.llm.tokens import encoder, tokenizer_spec
 from salesflow.sources import load
 
 CAPACITY = 4096
-GROUP_PIECES = 50_000
-PATIENCE = 20
+GROUP_PIECES = 5_000
+NARROW = 32
 SLICE = 2 << 20
 
 
@@ -83,99 +85,129 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def improve(bins: list[list[int]], lengths: list[int], capacity: int, patience: int = PATIENCE) -> list[list[int]]:
+def pairs(members: list[int], size: np.ndarray) -> np.ndarray:
+    """Pairs of a bin's pieces as two rows, with every sum that two of them have."""
+    ordered = np.array(sorted(members, key=lambda k: size[k]), np.int64)
+    values = size[ordered]
+    # Two pieces of each size give all sums.
+    some = ordered[np.concatenate([[True, True], values[2:] != values[:-2]])[: len(ordered)]]
+    return some[np.stack(np.triu_indices(len(some), 1))]
+
+
+def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
     """Drain the emptiest bins by moves and exchanges with others that have
     room, and drop those that become empty.
 
-    Ends when the bins are as few as their total, or the pieces over half a
-    bin, allow, or when no change is left among the ``patience`` emptiest bins,
-    or after ``patience`` rounds over them.
+    Ends when no bin has a change left that increases the sum of squared fills,
+    or when the bins are as few as their total, or the pieces over half a bin,
+    allow.  Every change increases that sum, so the search ends.  It looks at the
+    emptiest bins first and at more of them while those have no change left.
     """
     size = np.array(lengths, np.int64)
     least = max(-(-int(size.sum()) // capacity), int((2 * size > capacity).sum()))
     fill = np.array([size[b].sum() for b in bins], np.int64)
-    for _ in range(patience):
-        if (fill > 0).sum() <= least:
-            break
-        changed = False
+    owner = np.empty(len(size), np.int64)
+    for number, members in enumerate(bins):
+        owner[members] = number
+    width = NARROW
+    while (fill > 0).sum() > least:
         underfull = [int(b) for b in np.argsort(fill, kind="stable") if 0 < fill[b] < capacity]
-        for source in underfull[:patience]:
-            others = [b for b in underfull if b != source and 0 < fill[b] < capacity]
-            while fill[source] and _better(source, others, bins, size, fill, capacity):
+        single = np.concatenate([bins[b] for b in underfull])
+        double = np.concatenate([pairs(bins[b], size) for b in underfull], axis=1)
+        changed = False
+        for source in underfull[:width]:
+            while fill[source] and _better(source, underfull, single, double, bins, size, fill, owner, capacity):
                 changed = True
-        if not changed:
+        if not changed and width >= len(underfull):
             break
+        width = max(NARROW, width // 2) if changed else 2 * width
     return [b for b in bins if b]
 
 
-def _better(source: int, others: list[int], bins: list[list[int]], size: np.ndarray, fill: np.ndarray, capacity: int) -> bool:
-    """Make the change that moves most tokens out of ``source``; whether there was one."""
-    if not others:
-        return False
-    owner = np.repeat(others, [len(bins[b]) for b in others])
-    item = np.concatenate([bins[b] for b in others]).astype(np.int64)
-    room = capacity - fill
-    best: tuple[int, int, list[int], list[int]] = (0, -1, [], [])
-    mine = sorted(bins[source], key=lambda k: -size[k])
-    pairs = [(a, b) for n, a in enumerate(mine[:32]) for b in mine[n + 1 : 32]]
-    for given in [[m] for m in mine] + [list(p) for p in pairs]:
-        amount = int(size[given].sum())
-        if len(given) == 1:
-            free = np.array(others)[(room[others] >= amount) & (fill[others] + amount > fill[source])]
-            if len(free) and amount > best[0]:
-                best = (amount, int(free[room[free].argmin()]), given, [])
-        gain = amount - size[item]
-        right = (gain > best[0]) & (gain <= room[owner]) & (fill[owner] + gain > fill[source])
-        if right.any():
-            k = int(np.where(right, gain, 0).argmax())
-            best = (int(gain[k]), int(owner[k]), given, [int(item[k])])
-    # two pieces of another bin for one of this: neighbours in size order suffice to find a close sum
-    order = np.lexsort((size[item], owner))
-    left, right_ = order[:-1], order[1:]
-    same = owner[left] == owner[right_]
-    both = size[item[left]] + size[item[right_]]
-    for given in mine:
-        gain = size[given] - both
-        right = same & (gain > best[0]) & (gain <= room[owner[left]]) & (fill[owner[left]] + gain > fill[source])
-        if right.any():
-            k = int(np.where(right, gain, 0).argmax())
-            best = (int(gain[k]), int(owner[left[k]]), [given], [int(item[left[k]]), int(item[right_[k]])])
-    gain, target, given, taken = best
-    if target < 0:
+def _better(
+    source: int, underfull: list[int], single: np.ndarray, double: np.ndarray, bins: list[list[int]],
+    size: np.ndarray, fill: np.ndarray, owner: np.ndarray, capacity: int,
+) -> bool:
+    """Make the change that moves most tokens out of ``source``; whether there was one.
+
+    ``source`` gives one piece or two.  It takes nothing, a piece of ``single``,
+    or, for one piece, a pair of ``double`` that is still in one bin.
+    """
+    mine = np.array(bins[source])[:, None]
+    two = pairs(bins[source], size).T
+    whole = double[:, owner[double[0]] == owner[double[1]]]
+    nothing = np.empty((len(underfull), 0), np.int64)
+    best, choice = 0, None
+    for given, taken, target in [
+        (mine, nothing, np.array(underfull)),
+        (mine, single[:, None], owner[single]),
+        (two, single[:, None], owner[single]),
+        (mine, whole.T, owner[whole[0]]),
+    ]:
+        if not len(given) or not len(taken):
+            continue
+        amounts, back = size[given].sum(axis=1), size[taken].sum(axis=1)
+        order = np.argsort(amounts)
+        # The most that fits into each target beside what it keeps.
+        most = np.searchsorted(amounts[order], back + capacity - fill[target], "right") - 1
+        gain = np.where(most >= 0, amounts[order[most]] - back, 0)
+        gain[(target == source) | (fill[target] + gain <= fill[source])] = 0
+        k = int(gain.argmax())
+        if gain[k] > best:
+            best, choice = int(gain[k]), (given[order[most[k]]].tolist(), taken[k].tolist(), int(target[k]))
+    if choice is None:
         return False
+    given, taken, target = choice
     bins[source] = [k for k in bins[source] if k not in given] + taken
     bins[target] = [k for k in bins[target] if k not in taken] + given
-    fill[source] -= gain
-    fill[target] += gain
+    owner[given], owner[taken] = target, source
+    fill[source] -= best
+    fill[target] += best
     return True
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to ``pieces`` (a stored table with a
-    column ``length`` of 1 to ``capacity``); sequences have no gaps.
-
-    Groups hold about ``group_pieces`` rows whatever the input's size, so a task's
-    memory is bounded, at the price of about one unfilled sequence for each group.
-    """
-    groups = max(1, -(-pieces.count() // group_pieces))
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
+def _packed_groups(dealt: DataFrame, schema: StructType, capacity: int, first: int) -> DataFrame:
+    """Pack the pieces of each ``_group``; sequences are numbered from ``first``."""
 
     def fit(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         lengths = table["length"].to_pylist()
         bins = improve(best_fit(lengths, capacity), lengths, capacity)
-        sequence, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
+        sequence, offset, full = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64), np.empty(len(lengths), bool)
         for number, members in enumerate(bins):
             at = 0
             for k in members:
-                sequence[k], offset[k] = (key[0].as_py() << 32) + number, at
+                sequence[k], offset[k] = first + (key[0].as_py() << 20) + number, at
                 at += lengths[k]
+            full[members] = at == capacity
         packed = table.drop_columns("_group")
-        return packed.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
+        for name, values in (("sequence_id", sequence), ("offset", offset), ("_full", full)):
+            packed = packed.append_column(name, pa.array(values))
+        return packed
 
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
     return dealt.groupBy("_group").applyInArrow(fit, schema)
 
 
+def pack(pieces: DataFrame, capacity: int = CAPACITY, group_pieces: int = GROUP_PIECES) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to ``pieces`` (a stored table with a
+    column ``length`` of 1 to ``capacity``); sequences have no gaps.
+
+    Groups hold about ``group_pieces`` rows whatever the input's size, so a task's
+    memory is bounded.  The pieces of all sequences that aren't full are dealt
+    anew and packed again, until they fit one group or no longer halve.
+    """
+    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id bigint, offset bigint, _full boolean")])
+    done, left, rows = [], pieces, pieces.count()
+    while True:
+        groups = max(1, -(-rows // group_pieces))
+        dealt = left.withColumn("_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
+        packed = stored(_packed_groups(dealt, schema, capacity, len(done) << 58), "sequences")
+        before, rows = rows, packed.where(~F.col("_full")).count()
+        if groups == 1 or not rows or 2 * rows > before:
+            return reduce(DataFrame.union, [*done, packed]).drop("_full")
+        done.append(packed.where("_full"))
+        left = packed.where(~F.col("_full")).select(*pieces.columns)
+
+
 def packed_documents(docs: DataFrame, spec: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
     """Encode ``docs`` and pack them; a null or empty text is its end id alone."""
     return pack(stored(token_pieces(spread(docs.select("doc_id", "text")), spec, end_id, capacity), "pieces"), capacity)

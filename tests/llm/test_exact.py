@@ -2,7 +2,9 @@
 
 import collections
 import hashlib
+import itertools
 import os
+import random
 import zlib
 
 import numpy as np
@@ -154,6 +156,30 @@ def test_local_search_empties_a_bin():
     assert sorted(k for b in moved for k in b) == [0, 1, 2] and len(moved) == 1
 
 
+def test_local_search_goes_on_until_no_change_is_left():
+    pick = random.Random(5)
+    lengths = [pick.randint(900, 1700) for _ in range(1500)]
+    bins = packing.improve(packing.best_fit(lengths, 4096), lengths, 4096)
+    assert sorted(k for b in bins for k in b) == list(range(1500))
+    fills = [sum(lengths[k] for k in b) for b in bins]
+    assert max(fills) <= 4096 and len(bins) <= 1.015 * sum(lengths) / 4096
+    for a, fill in zip(bins, fills):
+        for b, other in zip(bins, fills):
+            if a is not b and fill <= other < 4096:
+                gains = [lengths[x] - sum(lengths[y] for y in back) for x in a for n in range(3) for back in itertools.combinations(b, n)]
+                gains += [lengths[x] + lengths[z] - lengths[y] for x, z in itertools.combinations(a, 2) for y in b]
+                assert not any(0 < g <= 4096 - other for g in gains)
+
+
+def test_unfilled_sequences_are_packed_again_across_groups(spark):
+    lengths = [1000, 3096] * 30 + [1024] * 9
+    pieces = spark.createDataFrame([(k, n) for k, n in enumerate(lengths)], "doc_id bigint, length bigint")
+    got = packing.pack(pieces.repartition(3), group_pieces=12).toPandas()
+    assert sorted(got.doc_id) == list(range(69)) and got.groupby("sequence_id").length.sum().max() <= 4096
+    alone = packing.pack(pieces.repartition(3), group_pieces=69).toPandas()
+    assert alone.sequence_id.nunique() == 33 and got.sequence_id.nunique() <= 38
+
+
 def test_licenses(spark):
     rows = documents() + [
         (800, prose(30, 90) + " released under the MIT license " + prose(31, 50)), (801, "ALL RIGHTS RESERVED"),
