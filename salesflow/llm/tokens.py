@@ -19,12 +19,11 @@ import pyarrow.compute as pc
 
 from salesflow.llm.batches import buffers
 
-REMEMBERED = 150_000
+REMEMBERED = 400_000
 SPACE = re.compile(r"(?<=\S) (?=\S)")
 # A control character that texts hardly have parts the words that are encoded in one call.
 BREAK = " \x01"
 JOINED_WORDS = 64
-JOINABLE = re.compile(r" [^\s\x01](?:[^\x01]*[^\s\x01])?")
 
 
 def tokenizer_spec(name: str, folder: str | None = None) -> str:
@@ -36,7 +35,8 @@ def tokenizer_spec(name: str, folder: str | None = None) -> str:
 
 class Encoder:
     """Encodes texts with a tokenizer definition.  Special tokens in a text are
-    ordinary text.  The ids of the first 150,000 distinct words stay in memory."""
+    ordinary text.  The ids of the first 400,000 distinct words stay in memory
+    (about 80 MB)."""
 
     def __init__(self, spec: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -58,7 +58,9 @@ class Encoder:
         the breaks can't be told apart in the result, are encoded one by one.
         """
         out: list[bytes | None] = [None] * len(words)
-        joined = [k for k, word in enumerate(words) if JOINABLE.fullmatch(word)] if len(self.break_ids) else []
+        joined = []
+        if len(self.break_ids):
+            joined = [k for k, word in enumerate(words) if len(word) > 1 and " " + word.strip() == word and BREAK[1] not in word]
         if joined:
             runs = [joined[k : k + JOINED_WORDS] for k in range(0, len(joined), JOINED_WORDS)]
             ids = np.concatenate(self._ids([BREAK.join([*(words[k] for k in run), ""]) for run in runs]))
@@ -94,7 +96,7 @@ class Encoder:
             words = pieces.flatten().dictionary_encode()
         index = words.indices.to_numpy(zero_copy_only=False).astype(np.int64)
         bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(pieces).to_numpy(zero_copy_only=False))]).astype(np.int64)
-        distinct = words.dictionary.to_pylist()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         first = np.zeros(len(index), bool)
         first[bounds[:-1]] = True
         index[first] += len(distinct)
@@ -102,7 +104,8 @@ class Encoder:
         seen[index] = True
         used = np.flatnonzero(seen)
         place = np.cumsum(seen) - 1
-        ids = self._look_up([" " + distinct[i] if i < len(distinct) else distinct[i - len(distinct)] for i in used.tolist()])
+        after, start = used[used < len(distinct)], used[used >= len(distinct)] - len(distinct)
+        ids = self._look_up([" " + distinct[i] for i in after.tolist()] + [distinct[i] for i in start.tolist()])
         ids.append(np.array([end_id], np.uint32).tobytes())
         order = np.insert(place[index], bounds[1:], len(used))
         data, at = buffers(pa.array(ids, pa.large_binary()).take(pa.array(order)))
