@@ -1,5 +1,6 @@
-"""The live regional monitor over a folder of arriving JSON Lines sales files."""
+"""Live figures over a folder of arriving JSON Lines sales files."""
 
+from salesflow.streaming.corrections import CORRECTION_SCHEMA, corrected_revenue, start_corrected_revenue
 from salesflow.streaming.monitor import (
     MONITOR_SCHEMA,
     all_snapshots,
@@ -10,10 +11,13 @@ from salesflow.streaming.monitor import (
 )
 
 __all__ = [
+    "CORRECTION_SCHEMA",
     "MONITOR_SCHEMA",
     "all_snapshots",
+    "corrected_revenue",
     "latest_snapshot",
     "region_totals",
     "sales_stream",
+    "start_corrected_revenue",
     "start_region_monitor",
 ]

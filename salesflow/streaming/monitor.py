@@ -119,19 +119,23 @@ SNAPSHOT_SCHEMA = (
 )
 
 
-def all_snapshots(spark: SparkSession, snapshots: str) -> DataFrame:
-    """Every stored snapshot: batch id, active regions and the ranked leaderboard.
+def stored_snapshots(spark: SparkSession, snapshots: str, schema: str) -> DataFrame:
+    """All rows stored after any micro-batch, with their ``batch_id``.
 
     Before the first micro-batch there is no snapshot folder yet; that reads
-    as an empty leaderboard.
+    as an empty table.
     """
     try:
-        stored = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshots)
+        return spark.read.schema(schema).parquet(snapshots)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        stored = spark.createDataFrame([], SNAPSHOT_SCHEMA)
-    return stored.select(
+        return spark.createDataFrame([], schema)
+
+
+def all_snapshots(spark: SparkSession, snapshots: str) -> DataFrame:
+    """Every stored snapshot: batch id, active regions and the ranked leaderboard."""
+    return stored_snapshots(spark, snapshots, SNAPSHOT_SCHEMA).select(
         F.col("batch_id").cast("long").alias("batch_id"),
         "active_regions",
         "position",
