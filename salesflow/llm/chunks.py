@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm.batches import as_binary, buffers, slices, spread
+from salesflow.llm.batches import as_binary, buffers, slices, spread, unused
 from salesflow.llm.words import mix, span_hashes
 from salesflow.sources import load
 
@@ -153,10 +153,11 @@ def without_passages(
 
     remove.__annotations__ = {"texts": pa.Array, "repeated": pa.Array, "return": pa.Array}
     result = F.arrow_udf(remove, "text string, spans array<struct<start:bigint,end:bigint>>").asNondeterministic()
+    doc, mine = unused(docs, "_doc"), unused(docs, "_repeated")
     return (
-        docs.join(repeated, F.col(doc_id) == F.col("_doc"), "left")
-        .withColumn(into, result(F.col(text), F.col("_repeated")))
-        .drop("_doc", "_repeated")
+        docs.join(repeated.toDF(doc, mine), F.col(doc_id) == F.col(doc), "left")
+        .withColumn(into, result(F.col(text), F.col(mine)))
+        .drop(doc, mine)
     )
 
 

@@ -264,3 +264,22 @@ def test_near_vectors(spark):
         assert got[2 * k] == (near[k].sum() - 1, 2 * low[k], low[k] == k)
     assert [got[k] for k in (500, 501, 502, 503, 504)] == [(0, k, True) for k in (500, 501, 502, 503, 504)]
     assert got[505] == (1, 505, True) and got[506] == (1, 505, False)
+
+
+def test_pipeline_keeps_columns_whatever_their_names(spark, tmp_path):
+    import corpus_pipeline
+
+    extra = ["language", "_language", "rest", "_doc", "_repeated", "overlap", "Overlap2", "component", "node", "kept"]
+    rows = [(d, t, "en", "web", len(t or ""), *range(len(extra))) for d, t in documents()]
+    schema = "doc_id bigint, text string, lang string, source string, n_chars bigint, " + ", ".join(f"{c} int" for c in extra)
+    docs = spark.createDataFrame(rows, schema)
+    spark.createDataFrame([(1, prose(20, 40))], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for data in (docs, docs.limit(0)):
+        kept = data
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            kept = stage(spark, kept, str(tmp_path))
+            assert kept.columns == docs.columns
+            assert all(tuple(r) == tuple(range(len(extra))) for r in kept.select(*extra).distinct().collect())
+        assert (kept.count() > 0) == (data is docs)
+        packed = corpus_pipeline.STAGES[-1][1](spark, kept, str(tmp_path))
+        assert packed.select("doc_id").distinct().count() == kept.count()
