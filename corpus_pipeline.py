@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm.batches import stored
+from salesflow.llm.batches import stored, unused
 from salesflow.llm.chunks import without_passages
 from salesflow.llm.decontaminate import is_contaminated, with_overlap
 from salesflow.llm.language import UNKNOWN, has_letters, learn_profiles, with_language
@@ -26,8 +26,8 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     profiles = learn_profiles(docs)
     if not profiles:
         return docs.where(has_letters())
-    named = with_language(docs, profiles, into="_language")
-    return named.where(F.col("_language.name") != UNKNOWN).select(*docs.columns)
+    language = unused(docs, "language")
+    return with_language(docs, profiles, into=language).where(F.col(language)["name"] != UNKNOWN).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,16 +39,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out passages that an earlier document has; documents of which
     nothing is left go."""
-    changed = without_passages(docs, into="_rest")
-    columns = {"text": F.col("_rest.text"), "n_chars": F.length("_rest.text").cast("bigint")}
-    rest = changed.where((F.trim("_rest.text") != "") | (F.size("_rest.spans") == 0))
+    into = unused(docs, "rest")
+    changed, text = without_passages(docs, into=into), F.col(into)["text"]
+    columns = {"text": text, "n_chars": F.length(text).cast("bigint")}
+    rest = changed.where((F.trim(text) != "") | (F.size(F.col(into)["spans"]) == 0))
     return rest.select(*(columns[c].alias(c) if c in columns else c for c in docs.columns))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
-    found = with_overlap(docs, load(spark, sf_dir, "benchmark"), into="_overlap")
-    return found.where(~is_contaminated("_overlap")).select(*docs.columns)
+    overlap = unused(docs, "overlap")
+    found = with_overlap(docs, load(spark, sf_dir, "benchmark"), into=overlap)
+    return found.where(~is_contaminated(overlap)).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
