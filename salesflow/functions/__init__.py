@@ -1,6 +1,6 @@
-"""Column expressions shared by the jobs; all of them stay inside the JVM."""
+"""Column expressions shared by the jobs; and helpers that all stay inside the JVM."""
 
-from salesflow.functions.dates import day_text, epoch_seconds, month_end, month_start, parse_day
+from salesflow.functions.dates import day_text, epoch_seconds, month_end, month_start, with_parsed_day
 from salesflow.functions.lookup import map_lookup
 from salesflow.functions.numeric import present, round_half_even, round_half_up
 from salesflow.functions.random import choice, lognormal, uniform, uniform_int, uuid_text
@@ -13,11 +13,11 @@ __all__ = [
     "map_lookup",
     "month_end",
     "month_start",
-    "parse_day",
     "present",
     "round_half_even",
     "round_half_up",
     "uniform",
     "uniform_int",
     "uuid_text",
+    "with_parsed_day",
 ]

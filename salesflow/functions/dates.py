@@ -6,7 +6,7 @@ conversion through the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DAY_FORMAT = "yyyy-MM-dd"
@@ -37,17 +37,15 @@ def day_text(c: str | Column) -> Column:
     return F.date_format(_col(c), DAY_FORMAT)
 
 
-def parse_day(c: str | Column, what: str = "day") -> Column:
-    """Parse ``yyyy-MM-dd`` text to a midnight ``timestamp_ntz``.
+def with_parsed_day(df: DataFrame, column: str, what: str = "day") -> DataFrame:
+    """Turn ``yyyy-MM-dd`` text in ``column`` into a midnight ``timestamp_ntz``.
 
     Null stays null.  Present text that is not a valid day fails the job
-    instead of loading a wrong or missing value.
+    instead of loading a wrong or missing value.  The check is a filter, so it
+    runs even if nobody reads the column.
     """
-    text = _col(c)
+    text = F.col(column)
     parsed = F.try_to_date(text, DAY_FORMAT)
-    valid = parsed.isNotNull() & (F.date_format(parsed, DAY_FORMAT) == text)
-    checked = F.when(
-        text.isNotNull() & ~valid,
-        F.raise_error(F.concat(F.lit(f"invalid {what} text: "), text)),
-    ).otherwise(parsed)
-    return checked.cast("date").cast("timestamp_ntz")
+    valid = text.isNull() | F.coalesce(F.date_format(parsed, DAY_FORMAT) == text, F.lit(False))
+    sound = F.when(~valid, F.raise_error(F.concat(F.lit(f"invalid {what} text: "), text))).otherwise(F.lit(True))
+    return df.where(sound.cast("boolean")).withColumn(column, parsed.cast("timestamp_ntz"))

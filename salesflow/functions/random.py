@@ -28,7 +28,7 @@ def uniform_int(seed: int, name: str, row_id: Column, low: int, high: int) -> Co
     return (F.lit(low) + F.floor(uniform(seed, name, row_id) * (high - low))).cast("long")
 
 
-def lognormal(seed: int, name: str, row_id: Column, mu: float, sigma: float) -> Column:
+def lognormal(seed: int, name: str, row_id: Column, mu: float | Column, sigma: float | Column) -> Column:
     """exp(mu + sigma * z) with z standard normal by the Box-Muller transform."""
     u1 = uniform(seed, name + ":u1", row_id)
     u2 = uniform(seed, name + ":u2", row_id)

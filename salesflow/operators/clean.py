@@ -44,7 +44,8 @@ def impute_mean(df: DataFrame, columns: Sequence[str], scale: int | None = 2) ->
     return out
 
 
-def _first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """One row per ``keys``, the first in ``order``."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn("_first_rank", rank).where(F.col("_first_rank") == 1).drop("_first_rank")
 
@@ -57,7 +58,14 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> D
     """
     rest = [c for c in df.columns if c not in keys and c not in order_by]
     order = [F.col(c).asc_nulls_last() for c in order_by] + [F.col(c).asc_nulls_last() for c in rest]
-    return _first_per_key(df, keys, order)
+    return first_per_key(df, keys, order)
+
+
+def numbers_first(column: str) -> list[Column]:
+    """Ascending order with NaN above every number and null last."""
+    value = F.col(column)
+    missing_last = F.when(value.isNull(), F.lit(2)).when(F.isnan(value), F.lit(1)).otherwise(F.lit(0))
+    return [missing_last.asc(), F.when(~F.isnan(value), value).asc_nulls_last()]
 
 
 def latest_version(
@@ -74,14 +82,10 @@ def latest_version(
     remaining columns (largest first) break any further tie.  Exact repeats
     collapse.
     """
-    value = F.col(prefer_small)
-    missing_last = F.when(value.isNull(), F.lit(2)).when(F.isnan(value), F.lit(1)).otherwise(F.lit(0))
-    number = F.when(~F.isnan(value), value)
     rest = [c for c in df.columns if c not in (key, version, prefer_small)]
     order = [
         F.col(version).desc_nulls_last(),
-        missing_last.asc(),
-        number.asc_nulls_last(),
+        *numbers_first(prefer_small),
         *[F.col(c).desc_nulls_last() for c in rest],
     ]
-    return _first_per_key(df, [key], order)
+    return first_per_key(df, [key], order)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from salesflow.functions.numeric import present
 from salesflow.operators.aggregate import totals_with_grand_total
 from salesflow.plans.exports import SALES_TEXT_SCHEMA
-from salesflow.session import work_dir
+from salesflow.session import work_dir, written_once
 from salesflow.sources.files import read_json_lines, write_parquet
 
 
@@ -65,7 +65,15 @@ def mean_amount_per_region(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_delivery(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Per-file totals with the grand total, and the mean amount per region, from
-    one read of the delivery folder."""
-    sales = delivered_sales(spark, folder)
-    return {"files": reconcile_files(sales), "region_means": region_means(sales)}
+    """Per-file totals with the grand total, and the mean amount per region.
+
+    The delivery folder is read once and reduced to a row per file and region, which
+    are kept and give both results.
+    """
+    amount = present("amount")
+    sums = [F.sum(amount).alias("amount"), F.count(amount).alias("priced")]
+    parts = written_once(delivered_sales(spark, folder).groupBy("batch_file", "region_id").agg(*sums), "delivery_totals")
+    means = parts.where(F.col("region_id").isNotNull()).groupBy("region_id").agg(
+        F.try_divide(F.sum("amount"), F.sum("priced")).alias("mean_amount")
+    )
+    return {"files": reconcile_files(parts), "region_means": means}

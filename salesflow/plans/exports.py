@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.functions.dates import DAY_FORMAT, day_text, parse_day
+from salesflow.functions.dates import DAY_FORMAT, day_text, with_parsed_day
 from salesflow.plans.star import FACT_PREFIX
 from salesflow.session import work_dir
 from salesflow.sources.files import (
@@ -58,7 +58,7 @@ def ingest_sales_json(spark: SparkSession, folder: str) -> DataFrame:
     Malformed lines and invalid day text fail the job.
     """
     raw = read_json_lines(spark, folder, SALES_TEXT_SCHEMA)
-    return raw.withColumn("ts", parse_day("ts", "sale day")).select(*SALES_COLUMNS)
+    return with_parsed_day(raw, "ts", "sale day").select(*SALES_COLUMNS)
 
 
 def products_csv_round_trip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from salesflow.operators.clean import latest_version
 from salesflow.operators.joins import broadcast_if_small, unique_lookup
 from salesflow.operators.ordinal import with_running_max
 from salesflow.operators.quality import amount_mismatches, orphan_keys, repeated_keys
-from salesflow.session import work_dir
+from salesflow.session import work_dir, written_once
 from salesflow.sources.files import write_parquet
 from salesflow.sources.tables import load
 
@@ -146,8 +146,8 @@ def late_sales_by_file(spark: SparkSession, root: str) -> DataFrame:
     running maximum over the file list is attached to them.
     """
     sales = load(spark, root, "transactions")
-    daily = sales.groupBy("batch_file", "ts").agg(F.count(F.lit(1)).alias("_n"))
-    per_file = sales.groupBy("batch_file").agg(F.max("ts").alias("_last"))
+    daily = written_once(sales.groupBy("batch_file", "ts").agg(F.count(F.lit(1)).alias("_n")), "file_days")
+    per_file = daily.groupBy("batch_file").agg(F.max("ts").alias("_last"))
     seen = with_running_max(per_file, "batch_file", "_last", "seen_until").drop("_last")
     late = F.col("ts") < F.col("seen_until")
     return (

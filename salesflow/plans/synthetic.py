@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesflow.functions.lookup import map_lookup
-from salesflow.functions.numeric import round_half_even
-from salesflow.functions.random import choice, uniform, uniform_int, uuid_text
+from salesflow.functions.numeric import present, round_half_even
+from salesflow.functions.random import choice, lognormal, uniform, uniform_int, uuid_text
 from salesflow.operators.joins import broadcast_if_small
 from salesflow.operators.ordinal import with_ordinal
 from salesflow.plans.exports import sales_as_text
@@ -61,6 +61,32 @@ def draw_keys(
     return drawn.join(broadcast_if_small(numbered, bounded_by=keys), f"_{key}_n", "inner").drop(f"_{key}_n")
 
 
+def draw_weighted(facts: DataFrame, values: DataFrame, column: str, seed: int, row_id: str = "id") -> DataFrame:
+    """Attach a value of ``column`` drawn as often as ``values`` holds it; null if
+    it holds none.
+
+    Each value covers a range of [0, 1) as wide as its share, and a uniform draw
+    falls into one.  To find it by an ordinary join, [0, 1) is cut into as many cells
+    as there are values: a draw meets only the ranges that touch its own cell.
+    """
+    counts = values.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    upto = F.sum("_n").over(Window.orderBy(column).rowsBetween(Window.unboundedPreceding, 0))
+    everything = Window.partitionBy()
+    ranges = (
+        counts.withColumn("_upto", upto)
+        .withColumn("_total", F.sum("_n").over(everything))
+        .withColumn("_cells", F.count(F.lit(1)).over(everything))
+        .withColumn("_low", (F.col("_upto") - F.col("_n")) / F.col("_total"))
+        .withColumn("_high", F.col("_upto") / F.col("_total"))
+    )
+    last = F.least(F.floor(F.col("_high") * F.col("_cells")), F.col("_cells") - 1)
+    table = ranges.select(column, "_low", "_high", F.explode(F.sequence(F.floor(F.col("_low") * F.col("_cells")), last)).alias("_cell"))
+    cells = counts.agg(F.count(F.lit(1))).scalar()
+    drawn = facts.withColumn("_u", uniform(seed, column, F.col(row_id))).withColumn("_cell", F.floor(F.col("_u") * cells))
+    hit = (drawn["_cell"] == table["_cell"]) & (F.col("_u") >= F.col("_low")) & (F.col("_u") < F.col("_high"))
+    return drawn.join(table, hit, "left").select(*facts.columns, column)
+
+
 def sales_over_dimensions(
     spark: SparkSession,
     products: DataFrame,
@@ -221,3 +247,39 @@ def synthetic_order_lines(spark: SparkSession, root: str, rows: int = 100_000, s
         "district",
         uniform_int(seed, "quantity", i, 1, 20).alias("quantity"),
     )
+
+
+def synthetic_products(
+    spark: SparkSession, root: str, products: int = 5_000, seed: int = 42, out: str | None = None
+) -> DataFrame:
+    """Write ``products`` products whose prices follow those of the given catalogue.
+
+    Categories are drawn uniformly from the given ones, trimmed and lower-cased.
+    The logarithms of prices are normal with the mean and deviation of the given
+    prices above 0 (3 and 1 if there are none).
+    """
+    given = load(spark, root, "products")
+    category = F.lower(F.regexp_replace("category", r"^\s+|\s+$", ""))
+    categories = given.where(F.col("category").isNotNull()).select(category.alias("category")).distinct()
+    priced = given.where((present("price") > 0) & (F.col("price") < float("inf"))).select(F.log(F.col("price").cast("double")).alias("log"))
+    mean = F.coalesce(priced.agg(F.avg("log")).scalar(), F.lit(3.0))
+    deviation = F.coalesce(priced.agg(F.stddev_pop("log")).scalar(), F.lit(1.0))
+    price = round_half_even(lognormal(seed, "price", F.col("id"), mean, deviation), 2).cast("float")
+    rows = draw_weighted(spark.range(1, int(products) + 1), categories, "category", seed)
+    rows = rows.select(F.col("id").alias("product_id"), "category", price.alias("price"))
+    out = out or work_dir(spark, "synthetic_products")
+    write_parquet(rows, out)
+    return spark.read.schema(rows.schema).parquet(out)
+
+
+def synthetic_customers(
+    spark: SparkSession, root: str, customers: int = 50_000, seed: int = 42, out: str | None = None
+) -> DataFrame:
+    """Write ``customers`` customers whose loyalty tiers are as frequent as among
+    the given ones, signed up on one of the 2,000 days from 2018-01-01."""
+    rows = draw_weighted(spark.range(1, int(customers) + 1), load(spark, root, "customers").select("loyalty_tier"), "loyalty_tier", seed)
+    signup = F.date_add(_day("2018-01-01"), uniform_int(seed, "signup_date", F.col("id"), 0, 2000).cast("int"))
+    rows = rows.select(F.col("id").alias("customer_id"), signup.cast("timestamp_ntz").alias("signup_date"), "loyalty_tier")
+    out = out or work_dir(spark, "synthetic_customers")
+    write_parquet(rows, out)
+    return spark.read.schema(rows.schema).parquet(out)

@@ -96,10 +96,11 @@ def write_json_lines(
                 F.greatest(F.ceil(F.count(F.lit(1)) / int(max_records)), F.lit(1)).alias("_pieces")
             )
             keyed = (
-                keyed.join(sizes, key, "left")
-                .withColumn("_piece", F.pmod(F.monotonically_increasing_id(), F.col("_pieces")))
+                keyed.withColumn("_place", F.monotonically_increasing_id())
+                .join(sizes, key, "left")
+                .withColumn("_piece", F.pmod("_place", "_pieces"))
                 .repartition(key, "_piece")
-                .drop("_pieces", "_piece")
+                .drop("_pieces", "_piece", "_place")
             )
         else:
             keyed = keyed.repartition(key)

@@ -7,7 +7,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from salesflow.functions import map_lookup, parse_day, round_half_even, round_half_up
+from salesflow.functions import map_lookup, round_half_even, round_half_up, with_parsed_day
 from salesflow.operators.aggregate import extremes, monthly_series, totals_with_grand_total
 from salesflow.operators.clean import impute_mean, keep_first, latest_version, mask_first
 from salesflow.operators.joins import unique_lookup
@@ -159,11 +159,13 @@ def test_latest_version_rules(spark):
 
 
 def test_day_text_parsing_rejects_bad_text(spark):
-    good = spark.createDataFrame([("2021-03-04",), (None,)], "t string").select(parse_day("t").alias("d"))
-    assert [r.d for r in good.collect()] == [D(2021, 3, 4), None]
-    bad = spark.createDataFrame([("2021-13-45",)], "t string").select(parse_day("t").alias("d"))
-    with pytest.raises(Exception, match="invalid"):
-        bad.collect()
+    good = with_parsed_day(spark.createDataFrame([("2021-03-04",), (None,)], "t string"), "t")
+    assert [r.t for r in good.collect()] == [D(2021, 3, 4), None]
+    for text in ("2021-13-45", "2021-3-4", ""):
+        bad = with_parsed_day(spark.createDataFrame([(text, 1)], "t string, n int"), "t")
+        for run in (bad.collect, bad.count, bad.select("n").collect):
+            with pytest.raises(Exception, match="invalid"):
+                run()
 
 
 def test_nanosecond_parquet_timestamps_load_as_days(spark, tmp_path):

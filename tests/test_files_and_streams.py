@@ -20,7 +20,15 @@ from salesflow.sources.files import (
     write_json_lines,
     write_parquet,
 )
-from salesflow.streaming import latest_snapshot, region_totals, sales_stream, start_region_monitor
+from salesflow.streaming import (
+    CORRECTION_SCHEMA,
+    corrected_revenue,
+    latest_snapshot,
+    region_totals,
+    sales_stream,
+    start_corrected_revenue,
+    start_region_monitor,
+)
 
 D = datetime.datetime
 AWKWARD_SCHEMA = "id bigint, name string, price float, day timestamp_ntz"
@@ -222,3 +230,22 @@ def test_report_reads_the_sales_once(spark, job):
     root = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
     plan = job(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("transactions.parquet") == 1
+
+
+def test_corrected_revenue_in_any_order_of_arrival(spark, tmp_path):
+    # Deliveries made up for the test: c1 is corrected and moves to another day, c2 is sent again.
+    files = {
+        "f1": [("c1", 10.1, "2023-01-01"), ("c2", 5.0, "2023-01-01"), ("c3", None, "2023-01-03"), ("c4", 1.0, None)],
+        "f2": [("c1", 20.2, "2023-01-02"), ("c2", 5.0, "2023-01-01"), ("c2", 4.0, "2023-01-02")],
+        "f3": [("c2", 5.5, "2023-01-02"), ("c5", float("nan"), "2023-01-02")],
+    }
+    for number, order in enumerate((["f1", "f2", "f3"], ["f3", "f2", "f1"], ["f2", "f1", "f3"])):
+        base = tmp_path / str(number)
+        for name in order:
+            rows = spark.createDataFrame([(*r, name) for r in files[name]], "transaction_id string, amount float, ts string, batch_file string")
+            write_json_lines(rows, str(base / "in"), mode="append")
+            stream = sales_stream(spark, str(base / "in"), CORRECTION_SCHEMA)
+            start_corrected_revenue(stream, str(base / "days"), str(base / "state"), available_now=True).awaitTermination()
+        got = {str(r.day): (r.sales, r.revenue) for r in corrected_revenue(spark, str(base / "days")).collect()}
+        assert got == {"2023-01-02": (3, pytest.approx(25.7, abs=1e-6)), "2023-01-03": (1, None), "None": (1, 1.0)}
+        assert spark.read.parquet(str(base / "days")).select("batch_id").distinct().count() == 3

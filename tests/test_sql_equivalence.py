@@ -3,7 +3,20 @@ sf0.01 tables and on the odd tables (nulls, repeated rows, repeated keys)."""
 
 import pytest
 
-from salesflow.plans import daily_units, exports, order_lines, orders, profiling, quality, sales, star
+from salesflow.plans import (
+    catalogue,
+    customers,
+    daily_units,
+    exports,
+    forecast,
+    order_lines,
+    orders,
+    profiling,
+    quality,
+    sales,
+    star,
+    trusted,
+)
 from tests.support import assert_same_rows, data_dir, duck
 
 CASES = [
@@ -56,6 +69,12 @@ CASES = [
     (exports, "products_json_array_export"),
     (exports, "customers_csv_export"),
     (exports, "transactions_parquet_batches"),
+    (trusted, "trusted_sales_load"),
+    (catalogue, "catalogue_repair"),
+    (catalogue, "supplier_price_drift"),
+    (customers, "products_bought_together"),
+    (customers, "signup_cohort_retention"),
+    (forecast, "revenue_anomalies"),
 ]
 ORDERED = {"subcategory_ranking", "category_revenue", "region_year_revenue", "top_products_revenue"}
 
