@@ -39,8 +39,8 @@ def companions(sales: DataFrame, k: int = 5) -> DataFrame:
     leave a task.  A customer with very many products is split by adaptive execution.
     """
     baskets = written_once(sales.where(F.col("customer_id").isNotNull()).select("customer_id", "product_id").distinct(), "baskets")
-    buyers = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
-    sized = baskets.join(buyers, "product_id").select("customer_id", F.struct("product_id", "buyers").alias("item"))
+    buyers = written_once(baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers")), "buyers")
+    sized = baskets.join(broadcast_if_small(buyers), "product_id").select("customer_id", F.struct("product_id", "buyers").alias("item"))
     other = sized.select("customer_id", F.col("item").alias("other"))
     pairs = (
         sized.join(other, "customer_id")

@@ -79,7 +79,7 @@ def _day_writer(snapshots: str):
         before = stored.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
         sums = [F.sum(name).alias(name) for name in ("sales", "priced", "revenue")]
         days = before.unionByName(changed.groupBy("day").agg(*sums)).groupBy("day").agg(*sums).where(F.col("sales") > 0)
-        days.coalesce(1).write.mode("overwrite").parquet(f"{snapshots}/batch_id={batch_id}")
+        days.repartition(1).write.mode("overwrite").parquet(f"{snapshots}/batch_id={batch_id}")
 
     return deliver
 
