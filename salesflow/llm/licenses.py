@@ -25,6 +25,7 @@ from salesflow.sources import load
 SHINGLE = 5
 CONTAINED = 0.8
 MISSED = 0.001
+TAIL = np.uint64((1 << 12) - 1)
 
 # Common licence notices as authors put them into texts and files.
 NOTICES = {
@@ -37,19 +38,6 @@ NOTICES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
     ],
-    "cc-by-4.0": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ],
-    "cc-by-nc-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ],
-    "cc-by-sa-4.0": [
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ],
-    "cc-by-nd-4.0": ["This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
     "cc0-1.0": [
         "Licensed under CC0 1.0 Universal.",
         "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
@@ -57,10 +45,12 @@ NOTICES = {
     "epl-2.0": ["made available under the terms of the Eclipse Public License 2.0"],
     "isc": [
         "Released under the ISC License.",
+        "Licensed under the ISC License.",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
     ],
     "mit": [
         "Released under the MIT License.",
+        "Licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files",
     ],
@@ -88,6 +78,27 @@ NOTICES["lgpl-2.0"] = [
     "either version 2 of the License"
 ]
 
+# Creative Commons licences, by the short name and by the full one.
+COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+for _name, _title in COMMONS.items():
+    for _version, _scope in (("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")):
+        NOTICES[f"cc-{_name.lower()}-{_version}"] = [
+            f"Licensed under CC {_name} {_version}.",
+            f"This work is licensed under a Creative Commons {_title} {_version} {_scope} License.",
+        ]
+
+# Source files name their licence in one line, by the names used here.  Without
+# the line's first word, a template is short enough to tell versions apart.
+for _name in NOTICES.keys() - {"all-rights-reserved", "agpl", "gpl", "lgpl"}:
+    NOTICES[_name].append(f"License-Identifier: {_name}")
+
 
 @dataclass
 class Templates:
@@ -139,8 +150,11 @@ def find_notices(texts: pa.Array, groups: list[Templates]) -> list[set[str]]:
         for function, lowest in zip(group.functions, group.lowest):
             low = (padded * function).reshape(steps, group.step).min(axis=1)
             low = np.minimum(low, np.append(low[1:], low[-1]))
-            for template, value in enumerate(lowest):
-                hits.append(np.flatnonzero(low == value) * len(lowest) + template)
+            likely = np.zeros(1 << 12, bool)
+            likely[lowest & TAIL] = True
+            near = np.flatnonzero(likely[low & TAIL])
+            window, template = np.nonzero(low[near, None] == lowest)
+            hits.append(near[window] * len(lowest) + template)
         for hit in np.unique(np.concatenate(hits)).tolist():
             window, template = divmod(hit, len(group.names))
             start = window * group.step

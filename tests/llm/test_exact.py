@@ -13,6 +13,7 @@ from tests.llm.rows import SCHEMA, documents, prose, words
 from tokenizers import Tokenizer
 
 from salesflow.llm import decontaminate, id_files, licenses, near_text, packing, suffix_repeats, vectors
+from salesflow.llm.groups import components
 from salesflow.llm.tokens import encoder, tokenizer_spec
 from salesflow.session import work_dir
 
@@ -209,13 +210,26 @@ def test_every_notice_is_told_from_the_others():
     texts = [(name, text) for name, notices in licenses.NOTICES.items() for text in notices] + [
         ("gpl-2.0", usual.format("General Public", 2)), ("gpl-3.0", usual.format("General Public", 3)),
         ("agpl-3.0", usual.format("Affero General Public", 3)), ("lgpl-2.1", usual.format("Lesser General Public", 2.1)),
-        ("gpl", grant.format("General Public")),
+        ("gpl", grant.format("General Public")), ("mit", "// SPDX-License-Identifier: MIT"),
+        ("gpl-2.0", "SPDX-License-Identifier: GPL-2.0-only"), ("apache-2.0", "# SPDX-License-Identifier: Apache-2.0"),
+        ("bsd", "SPDX-License-Identifier: BSD-3-Clause"), ("cc-by-nc-sa-4.0", "Licensed under CC BY-NC-SA 4.0."),
+        ("cc-by-sa-3.0", "Licensed under CC BY-SA 3.0."), ("mit", "Licensed under the MIT License."),
     ]
     assert {"lgpl-3.0", "mpl-2.0", "isc", "cc0-1.0", "unlicense"} <= set(licenses.NOTICES)
     rows = pa.array([f"{prose(1, 30)} {text} {prose(2, 30)}".encode() for _, text in texts], pa.large_binary())
     assert licenses.find_notices(rows, licenses.template_groups(licenses.NOTICES)) == [{name} for name, _ in texts]
 
 
+@pytest.mark.parametrize("edges", [[], [(4, 4)], [(k, k + 1) for k in range(60)], [(500, k) for k in range(400)] + [(900, 901), (901, 500), (950, 940)]])
+def test_components(spark, edges):
+    got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a bigint, b bigint"), "test").collect()}
+    low = {n: n for e in edges for n in e}
+    for _ in low:
+        for a, b in edges:
+            low[a] = low[b] = min(low[a], low[b])
+    assert got == {n: c for n, c in low.items() if n != c}
+
+
 @pytest.mark.parametrize("block_bytes", [24 << 20, 4000])
 def test_near_documents(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(near_text, "BLOCK_BYTES", block_bytes)
