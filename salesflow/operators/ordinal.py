@@ -74,3 +74,24 @@ def with_running_max(df: DataFrame, order_by: str, value: str, name: str) -> Dat
     local = ranged.withColumn("_rm_local", F.max(value).over(earlier_rows))
     joined = local.join(prior, "_rm_part", "inner")
     return joined.withColumn(name, F.greatest("_rm_local", "_rm_prior")).select(*df.columns, name)
+
+
+def with_running_sum(df: DataFrame, order: Sequence[Column], value: str, name: str) -> DataFrame:
+    """Add column ``name``: the sum of ``value`` over all rows that come strictly
+    before the row in ``order`` (a total order); 0 for the first row.
+
+    Works like :func:`with_running_max`: sums within ranges, plus the sums of
+    earlier ranges.
+    """
+    ranged = df.repartitionByRange(*order).withColumn("_rs_part", F.spark_partition_id())
+    ranged = written_once(ranged, "running-sum")
+    earlier_parts = Window.orderBy("_rs_part").rowsBetween(Window.unboundedPreceding, -1)
+    prior = (
+        ranged.groupBy("_rs_part")
+        .agg(F.sum(value).alias("_rs_sum"))
+        .select("_rs_part", F.coalesce(F.sum("_rs_sum").over(earlier_parts), F.lit(0)).alias("_rs_prior"))
+    )
+    earlier_rows = Window.partitionBy("_rs_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_rs_local", F.coalesce(F.sum(value).over(earlier_rows), F.lit(0)))
+    joined = local.join(prior, "_rs_part", "inner")
+    return joined.withColumn(name, F.col("_rs_prior") + F.col("_rs_local")).select(*df.columns, name)

@@ -1,5 +1,5 @@
-"""Keeping the product catalogue right: repaired entries, and prices that sales
-no longer follow."""
+"""The product catalogue against its sales: repaired entries, prices that sales
+no longer follow, and the products that bring most of the revenue."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from salesflow.functions.numeric import present, round_half_up
 from salesflow.operators.joins import broadcast_if_small
+from salesflow.operators.ordinal import with_running_sum
 from salesflow.session import work_dir, written_once
 from salesflow.sources.files import write_parquet
 from salesflow.sources.tables import load
@@ -118,3 +119,44 @@ def supplier_price_drift(spark: SparkSession, root: str, out: str | None = None)
         F.sum("drifted_sales").alias("drifted_sales"),
         F.sum("amount_gap").alias("amount_gap"),
     )
+
+
+PRODUCT_ABC_CLASSES_SQL = """
+WITH r AS (
+  SELECT p.product_id, coalesce(sum(CASE WHEN isnan(t.amount) THEN NULL ELSE CAST(t.amount AS DOUBLE) END), 0.0) AS revenue
+  FROM products p LEFT JOIN transactions t ON t.product_id = p.product_id GROUP BY p.product_id
+), s AS (
+  SELECT *, greatest(revenue, 0) AS counted, nullif(sum(greatest(revenue, 0)) OVER (), 0) AS total,
+         sum(greatest(revenue, 0)) OVER (ORDER BY revenue DESC, product_id ROWS UNBOUNDED PRECEDING) AS so_far
+  FROM r
+)
+SELECT product_id, revenue, so_far / total AS cumulative_share,
+       CASE WHEN (so_far - counted) / total < 0.8 THEN 'A' WHEN (so_far - counted) / total < 0.95 THEN 'B' ELSE 'C' END AS abc_class
+FROM s
+"""
+
+
+def abc_classes(products: DataFrame, sales: DataFrame, a: float = 0.8, b: float = 0.95) -> DataFrame:
+    """Class A holds the best-selling products up to a share ``a`` of all revenue
+    (with the one that passes it), B those up to ``b``, C the rest.
+
+    Unsold products count too.  A revenue below 0 adds nothing to the shares.
+    The running shares need no task that holds the whole catalogue.
+    """
+    sold = sales.groupBy("product_id").agg(F.sum(present("amount")).alias("revenue"))
+    valued = products.select("product_id").join(sold, "product_id", "left").withColumn("revenue", F.coalesce("revenue", F.lit(0.0)))
+    valued = written_once(valued.withColumn("_counted", F.greatest("revenue", F.lit(0.0))), "abc-classes")
+    total = F.nullif(valued.agg(F.sum("_counted")).scalar(), F.lit(0.0))
+    ranked = with_running_sum(valued, [F.col("revenue").desc(), F.col("product_id").asc()], "_counted", "_before")
+    before = F.col("_before") / total
+    return ranked.select(
+        "product_id",
+        "revenue",
+        ((F.col("_before") + F.col("_counted")) / total).alias("cumulative_share"),
+        F.when(before < a, "A").when(before < b, "B").otherwise("C").alias("abc_class"),
+    )
+
+
+def product_abc_classes(spark: SparkSession, root: str) -> DataFrame:
+    """ABC classes of the products of a dataset folder (see :func:`abc_classes`)."""
+    return abc_classes(load(spark, root, "products"), load(spark, root, "transactions"))

@@ -12,7 +12,9 @@ from salesflow.plans import (
     order_lines,
     orders,
     profiling,
+    purchases,
     quality,
+    revisions,
     sales,
     star,
     trusted,
@@ -75,6 +77,9 @@ CASES = [
     (customers, "products_bought_together"),
     (customers, "signup_cohort_retention"),
     (forecast, "revenue_anomalies"),
+    (catalogue, "product_abc_classes"),
+    (purchases, "refund_matching"),
+    (revisions, "monthly_revenue_revisions"),
 ]
 ORDERED = {"subcategory_ranking", "category_revenue", "region_year_revenue", "top_products_revenue"}
 
