@@ -38,16 +38,26 @@ def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Tabl
         yield pa.Table.from_batches(held)
 
 
+def with_lowest(edges: DataFrame, low: DataFrame) -> DataFrame:
+    """``edges`` with the column ``low`` of their node ``a``.
+
+    Joined by the inverted id: both sides are then shuffled for the join alone,
+    and adaptive execution can split a node with very many neighbours.  By the id
+    itself, the grouping behind ``low`` would share its stage and prevent that.
+    """
+    inverted = F.bitwise_not("a").alias("_inverted")
+    return edges.select("*", inverted).join(low.select(inverted, "low"), "_inverted").drop("_inverted")
+
+
 def components(edges: DataFrame, name: str) -> DataFrame:
-    """Connected components of an undirected graph with edges (a, b).
+    """Connected components of an undirected graph with edges (a, b) between
+    integer ids.
 
     Returns ``node`` and ``component`` (its smallest node) for every node but
     the smallest of each component.  Each round hangs a node's larger neighbours
     on its smallest one, then the smaller ones, until every component is a
-    star; rounds grow with the logarithm of the longest path.  Each step's
-    result is written to the shared work folder.  As the smallest neighbours
-    then are a plain table, adaptive execution knows both sides of each join
-    and splits a node with very many neighbours.
+    star; rounds grow with the logarithm of the longest path.  Each round's
+    edges are written to the shared work folder.
     """
     a, b = F.col("a"), F.col("b")
     edges = stored(
@@ -56,10 +66,10 @@ def components(edges: DataFrame, name: str) -> DataFrame:
     state = None
     while True:
         both = edges.union(edges.select("b", "a"))
-        low = stored(both.groupBy("a").agg(F.least(F.min("b"), a).alias("low")), name)
-        large = stored(both.join(low, "a").where(b > a).select(b.alias("a"), F.col("low").alias("b")).distinct(), name)
-        low = stored(large.groupBy("a").agg(F.min("b").alias("low")), name)
-        small = large.join(low, "a").select(b.alias("a"), F.col("low").alias("b")).where(a != b)
+        low = both.groupBy("a").agg(F.least(F.min("b"), a).alias("low"))
+        large = with_lowest(both, low).where(b > a).select(b.alias("a"), F.col("low").alias("b")).distinct()
+        low = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = with_lowest(large, low).select(b.alias("a"), F.col("low").alias("b")).where(a != b)
         edges = stored(small.union(low.select("a", F.col("low").alias("b"))).distinct(), name)
         now = edges.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state or not now[0]:
