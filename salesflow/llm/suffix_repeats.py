@@ -68,17 +68,17 @@ def samples(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
 
 
 def sample_hashes(texts: pa.Array) -> pa.Array:
-    """The distinct sample hashes of each text, and whether each occurs twice in it."""
-    counts, hashes, twice = [0], [], []
+    """The distinct sample hashes of each text, and how often each occurs in it."""
+    counts, hashes, times = [0], [], []
     data, offsets = buffers(as_binary(texts))
     for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
         value, many = np.unique(samples(data[start:end])[0], return_counts=True)
         counts.append(counts[-1] + len(value))
         hashes.append(value)
-        twice.append(many > 1)
+        times.append(many)
     pairs = pa.StructArray.from_arrays(
-        [pa.array(np.concatenate([np.empty(0, np.int64), *hashes])), pa.array(np.concatenate([np.empty(0, bool), *twice]))],
-        ["sample", "twice"],
+        [pa.array(np.concatenate([np.empty(0, np.int64), *hashes])), pa.array(np.concatenate([np.empty(0, np.int64), *times]))],
+        ["sample", "times"],
     )
     return pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pairs)
 
@@ -209,8 +209,8 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     count, and all are judged on the input.  A null text is empty.  Ids are only
     passed on, so they may be null or repeat.
 
-    Equal texts are handled once.  A bucket with more than 10,000 rows
-    is dealt into blocks.  Hashes of their different strings, spread over all
+    Equal texts are handled once.  A bucket with more than 10,000 rows, be they
+    from many texts or one, is dealt into blocks.  Hashes of their different strings, spread over all
     tasks, then show which occur in several blocks.
     """
     value = F.coalesce(F.col(text), F.lit(""))
@@ -222,18 +222,18 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             for at, part in slices(batch.column(2)):
                 pairs = sample_hashes(part)
                 source = pa.array(np.repeat(np.arange(len(part)), np.diff(pairs.offsets.to_numpy())) + at)
-                sample, twice = pairs.flatten().flatten()
+                sample, times = pairs.flatten().flatten()
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(source), batch.column(1).take(source), sample, twice], ["a", "b", "sample", "twice"]
+                    [batch.column(0).take(source), batch.column(1).take(source), sample, times], ["a", "b", "sample", "times"]
                 )
 
     listed = spread(rows.where(F.octet_length("text") >= LENGTH).select(*key, "text")).mapInArrow(
-        list_samples, "a bigint, b bigint, sample bigint, twice boolean"
+        list_samples, "a bigint, b bigint, sample bigint, times bigint"
     )
     repeated = (
         listed.groupBy("sample")
-        .agg(F.min("a").alias("low"), F.max("a").alias("high"), F.max("twice").alias("twice"), F.count("*").alias("n"))
-        .where((F.col("low") < F.col("high")) | F.col("twice"))
+        .agg(F.min("a").alias("low"), F.max("a").alias("high"), F.max("times").alias("times"), F.sum("times").alias("n"))
+        .where((F.col("low") < F.col("high")) | (F.col("times") > 1))
         .select("sample", F.ceil(F.col("n") / BUCKET_ROWS).alias("blocks"))
     )
     wanted = (
@@ -256,6 +256,8 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                 sample, place, first, many = sample[chosen], place[chosen], first[chosen], many[chosen]
                 n = len(chosen)
                 a, b = batch.column(0)[k].as_py(), batch.column(1)[k].as_py()
+                # Rows are dealt by text and place, so that one long text fills no block alone.
+                block = (mix((first + np.int64(b)).view(np.uint64)) % blocks.astype(np.uint64)).astype(np.int64)
                 pieces = [data[s : s + m + LENGTH - 1].tobytes() for s, m in zip(first.tolist(), many.tolist())]
                 if len(np.unique(sample)) < n:
                     # In a text that repeats itself, equal rows settle each other: two stay, the
@@ -266,10 +268,11 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                         times[same] = times.get(same, 0) + 1
                         if times[same] > 2:
                             pieces[r], sample[r], blocks[r] = b"", sample[r] ^ (int(first[r]) << 20), 1
+                            block[r] = 0
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.full(n, a)), pa.array(np.full(n, b)), pa.array(sample), pa.array(first),
-                        pa.array(place - first), pa.array(many), pa.array(pieces, pa.binary()), pa.array(blocks), pa.array(b % blocks),
+                        pa.array(place - first), pa.array(many), pa.array(pieces, pa.binary()), pa.array(blocks), pa.array(block),
                     ],
                     ["a", "b", "sample", "start", "before", "many", "text", "blocks", "block"],
                 )

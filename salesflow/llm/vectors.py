@@ -23,6 +23,7 @@ COSINE = 0.9
 MISSED = 0.002
 BUCKET_ROWS = 64
 BLOCK_ROWS = 1024
+SKETCH_BITS = 512
 
 
 def hash_plan(vectors: int, cosine: float = COSINE, missed: float = MISSED) -> tuple[int, int]:
@@ -53,6 +54,55 @@ def packed(column: str, double: bool):
     return F.arrow_udf(pack, "binary").asNondeterministic()(F.col(column))
 
 
+def matrix(values: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    """Binary values of equal length as the rows of a matrix."""
+    return np.frombuffer(b"".join(values.to_pylist()), kind).reshape(len(values), -1)
+
+
+def hash_codes(signs: pa.Array | pa.ChunkedArray, bits: int, tables: int) -> np.ndarray:
+    """Each row's codes in the first ``tables`` tables, from its packed signs."""
+    ones = np.unpackbits(matrix(signs, np.uint8), axis=1, count=tables * bits).reshape(-1, tables, bits)
+    codes = np.zeros(ones.shape[:2], np.int32)
+    for bit in range(bits):
+        codes |= ones[:, :, bit].astype(np.int32) << bit
+    return codes
+
+
+def differences(sketches: np.ndarray) -> np.ndarray:
+    """In how many bits each pair of rows differs."""
+    words = np.zeros((len(sketches), -(-sketches.shape[1] // 8) * 8), np.uint8)
+    words[:, : sketches.shape[1]] = sketches
+    count = np.zeros((len(words), len(words)), np.uint16)
+    for word in words.view(np.uint64).T:
+        count += np.bitwise_count(word[:, None] ^ word)
+    return count
+
+
+def likely_differences(signs: int, cosine: float) -> float:
+    """How many of ``signs`` signs differ at most between vectors at ``cosine``:
+    five standard deviations above the mean, exceeded by one pair in a million."""
+    share = math.acos(cosine) / math.pi
+    return signs * share + 5 * math.sqrt(signs * share * (1 - share))
+
+
+def between_blocks(links: np.ndarray, group: pa.Table) -> np.ndarray:
+    """``links`` without those of a row to itself and, where two blocks meet,
+    without those inside either."""
+    np.fill_diagonal(links, False)
+    if group["low"][0] != group["high"][0]:
+        block = group["block"].to_numpy()
+        links &= block[:, None] != block
+    return links
+
+
+def first_met(links: np.ndarray, codes: np.ndarray, slot: int) -> np.ndarray:
+    """Those ``links`` whose rows share no bucket of a table before ``slot``."""
+    first = links.copy()
+    for table in codes.T[:slot]:
+        first &= table[:, None] != table
+    return first
+
+
 def linked(vectors: np.ndarray, cosine: float) -> np.ndarray:
     """Which pairs of rows of unit vectors have at least this cosine."""
     return vectors @ vectors.T >= cosine
@@ -82,7 +132,9 @@ def near_vectors(
 
     Equal vectors are compared once.  A bucket with more than 1,024 different
     vectors is dealt into blocks, and every pair of blocks is a task's group of
-    its own.  A pair that meets in several tables counts in the first.
+    its own.  A pair that meets in several tables counts in the first, so a
+    vector is sent at most once for each other one that it resembles, and not
+    at all if there is none.
     """
     double = "double" in embeddings.schema[embedding].dataType.simpleString()
     kind = np.float64 if double else np.float32
@@ -93,41 +145,47 @@ def near_vectors(
         ).withColumn("copy", F.md5("vector")),
         "vectors",
     )
+    bits, tables = hash_plan(rows.agg(F.approx_count_distinct("copy")).first()[0], cosine)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        planes: dict[int, np.ndarray] = {}
+        for batch in batches:
+            sizes = np.array([len(v.as_buffer()) for v in batch.column("vector")]) // np.dtype(kind).itemsize
+            for size in np.unique(sizes).tolist():
+                if size not in planes:
+                    planes[size] = np.random.Generator(np.random.PCG64(size)).standard_normal((size, tables * bits))
+                part = batch.filter(pa.array(sizes == size))
+                signs = np.packbits(matrix(part.column("vector"), kind).astype(np.float64) @ planes[size] > 0, axis=1)
+                more = [pa.array(np.full(len(part), size, np.int32)), pa.array([s.tobytes() for s in signs], pa.binary())]
+                yield pa.RecordBatch.from_arrays([*part.columns, *more], [*part.schema.names, "size", "signs"])
+
     different = stored(
         rows.where(F.col("copy").isNotNull())
         .groupBy("copy")
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("n"), F.first("vector").alias("vector"))
-        .withColumn("code", F.xxhash64("copy")),
+        .withColumn("code", F.xxhash64("copy"))
+        .mapInArrow(sign, "copy string, id bigint, n bigint, vector binary, code bigint, size int, signs binary"),
         "vectors",
     )
-    bits, tables = hash_plan(different.count(), cosine)
+    sketch_bytes = -(-min(tables, max(1, SKETCH_BITS // bits)) * bits // 8)
+    most = likely_differences(min(tables * bits, 8 * sketch_bytes), cosine)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes: dict[int, np.ndarray] = {}
         for batch in batches:
-            sizes = np.array([len(v.as_buffer()) for v in batch.column("vector")]) // np.dtype(kind).itemsize
-            for size in np.unique(sizes).tolist():
-                if size not in planes:
-                    planes[size] = np.random.Generator(np.random.PCG64(size)).standard_normal((size, tables * bits))
-                part = batch.filter(pa.array(sizes == size))
-                values = np.frombuffer(b"".join(part.column("vector").to_pylist()), kind).reshape(-1, size)
-                signs = (values.astype(np.float64) @ planes[size] > 0).reshape(-1, tables, bits)
-                codes = (signs << np.arange(bits)).sum(axis=2).astype(np.int32)
-                whole = pa.array([c.tobytes() for c in codes], pa.binary())
-                for table in range(tables):
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(np.full(len(part), table, np.int32)),
-                            pa.array(codes[:, table]),
-                            pa.array(np.full(len(part), size, np.int32)),
-                            whole,
-                            *(part.column(c) for c in ("id", "n", "vector", "code")),
-                        ],
-                        ["slot", "bucket", "size", "codes", "id", "n", "vector", "code"],
-                    )
-
-    fields = "slot int, bucket int, size int, codes binary, id bigint, n bigint, vector binary, code bigint"
-    keyed = spread(different.select("id", "n", "vector", "code")).mapInArrow(hashed, fields)
+            if not len(batch):
+                continue
+            codes = hash_codes(batch.column("signs"), bits, tables)
+            sketches = pa.array([s[:sketch_bytes] for s in batch.column("signs").to_pylist()], pa.binary())
+            for table in range(tables):
+                place = [pa.array(np.full(len(batch), table, np.int32)), pa.array(codes[:, table])]
+                yield pa.RecordBatch.from_arrays(
+                    [*place, *(batch.column(c) for c in ("size", "id", "code")), sketches],
+                    ["slot", "bucket", "size", "id", "code", "sketch"],
+                )
+
+    keyed = spread(different.select("size", "id", "code", "signs")).mapInArrow(
+        hashed, "slot int, bucket int, size int, id bigint, code bigint, sketch binary"
+    )
     place = ["slot", "bucket", "size"]
     crowded = (
         keyed.groupBy(*place)
@@ -142,36 +200,44 @@ def near_vectors(
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("low", F.least("block", "other"))
         .withColumn("high", F.greatest("block", "other"))
-        .drop("blocks", "other", "code")
+        .drop("blocks", "other")
     )
     keys = [*place, "low", "high"]
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in runs(batches, keys):
             if len(group) < 2:
                 continue
-            values = np.frombuffer(b"".join(group["vector"].to_pylist()), kind).reshape(len(group), -1).astype(np.float64)
+            near = between_blocks(differences(matrix(group["sketch"], np.uint8)) <= most, group)
+            some = np.flatnonzero(near.any(axis=1))
+            if len(some):
+                group = group.take(pa.array(some))
+                codes = hash_codes(group["sketch"], bits, min(tables, 8 * sketch_bytes // bits))
+                new = first_met(near[np.ix_(some, some)], codes, group["slot"][0].as_py())
+                yield from group.filter(pa.array(new.any(axis=1))).drop_columns(["sketch"]).combine_chunks().to_batches()
+
+    chosen = by_group(dealt, keys).mapInArrow(
+        promising, "slot int, bucket int, size int, id bigint, code bigint, block int, low int, high int"
+    )
+    whole = chosen.join(different.select("id", "code", "n", "vector", "signs"), ["id", "code"]).drop("code")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in runs(batches, keys):
+            values = matrix(group["vector"], kind).astype(np.float64)
             values /= np.abs(values).max(axis=1, keepdims=True)
             values /= np.sqrt((values * values).sum(axis=1, keepdims=True))
-            links = linked(values, cosine)
-            np.fill_diagonal(links, False)
-            if group["low"][0] != group["high"][0]:
-                block = group["block"].to_numpy()
-                links &= block[:, None] != block
+            links = between_blocks(linked(values, cosine), group)
             some = np.flatnonzero(links.any(axis=1))
             if not len(some):
                 continue
             links = links[np.ix_(some, some)]
-            codes = np.frombuffer(b"".join(group["codes"].take(pa.array(some)).to_pylist()), np.int32).reshape(len(some), -1)
+            first = first_met(links, hash_codes(group["signs"].take(pa.array(some)), bits, tables), group["slot"][0].as_py())
             ids, n = group["id"].to_numpy()[some], group["n"].to_numpy()[some]
-            first = links.copy()
-            for table in range(group["slot"][0].as_py()):
-                first &= codes[:, table, None] != codes[None, :, table]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids), pa.array(first @ n), pa.array(ids[local_components(links)])], ["id", "links", "near"]
             )
 
-    found = stored(by_group(dealt, keys).mapInArrow(compare, "id bigint, links bigint, near bigint"), "links")
+    found = stored(by_group(whole, keys).mapInArrow(compare, "id bigint, links bigint, near bigint"), "links")
     groups = components(found.select(F.col("id").alias("a"), F.col("near").alias("b")), "vector-groups")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     classes = (

@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.accumulators import AccumulatorParam
 from tests.llm.rows import SCHEMA, documents, prose, words
 from tokenizers import Tokenizer
 
@@ -56,6 +57,37 @@ def test_no_comparison_holds_a_whole_large_bucket(monkeypatch):
     assert [b.num_rows for b in suffix_repeats._compare(iter(batches))] == [10] * 4
 
 
+def test_a_text_that_repeats_itself_is_dealt_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr(suffix_repeats, "BUCKET_ROWS", 50)
+    sizes = spark.sparkContext.accumulator(0, Largest())
+    compare = suffix_repeats._compare
+
+    def counted(batches):
+        batches = list(batches)
+        blocks = collections.Counter(
+            (s, b) for x in batches for s, b in zip(x.column("sample").to_pylist(), x.column("block").to_pylist())
+        )
+        sizes.add(max(blocks.values(), default=0))
+        yield from compare(iter(batches))
+
+    monkeypatch.setattr(suffix_repeats, "_compare", counted)
+    passage = prose(1, 40)[:210]
+    text = "".join(f"{passage} {prose(k, 12)} " for k in range(2, 600))
+    (got,) = suffix_repeats.without_repeats(spark.createDataFrame([(1, text)], SCHEMA)).collect()
+    data = np.frombuffer(text.encode(), np.uint8)
+    gone = covered([text.encode()])[0]
+    assert got.kept_sha256 == hashlib.sha256(data[~gone].tobytes()).hexdigest() and got.n_removed == gone.sum() > 100_000
+    assert 1 < sizes.value < 100
+
+
+class Largest(AccumulatorParam):
+    def zero(self, value):
+        return 0
+
+    def addInPlace(self, value1, value2):
+        return max(value1, value2)
+
+
 @pytest.mark.parametrize("at_once", [500_000, 30])
 def test_benchmark_overlap(spark, at_once):
     item = prose(20, 40)
@@ -280,6 +312,21 @@ def test_near_vectors(spark):
     assert got[505] == (1, 505, True) and got[506] == (1, 505, False)
 
 
+@pytest.mark.parametrize("block_rows", [1024, 40])
+def test_links_between_many_near_vectors(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(vectors, "BLOCK_ROWS", block_rows)
+    random = np.random.default_rng(7)
+    base = random.normal(size=(2500, 32))
+    values = np.float32([*base, *(base[:1500] + random.normal(size=(1500, 32)) * 0.4), *(base[0] + random.normal(size=(200, 32)) * 0.25)])
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(values)], "vec_id bigint, embedding array<float>")
+    got = {r.vec_id: r.n_links for r in vectors.near_vectors(rows).collect()}
+    unit = values.astype(np.float64)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    assert all(got[k] <= n for k, n in enumerate(links))
+    assert links.sum() > 20_000 and sum(got.values()) >= 0.995 * links.sum()
+
+
 def test_pipeline_keeps_columns_whatever_their_names(spark, tmp_path):
     import corpus_pipeline
 
