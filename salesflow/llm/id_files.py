@@ -131,6 +131,11 @@ class IdReader:
             yield value
 
 
+def arrow_address(folder: str) -> str:
+    """A folder's address as Arrow takes it, which calls Spark's s3a:// s3://."""
+    return "s3://" + folder[6:] if folder.startswith("s3a://") else folder
+
+
 def write_id_files(
     docs: DataFrame, folder: str, spec: str, end_id: int, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -145,7 +150,7 @@ def write_id_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = fs.FileSystem.from_uri(arrow_address(folder))
         store.create_dir(root, recursive=True)
         name = f"ids-{task.partitionId():06d}-{task.taskAttemptId()}.planes"
         tokens, total = encoder(spec), 0
@@ -170,7 +175,7 @@ def read_id_files(files: DataFrame, folder: str, doc_id_type: str = "bigint") ->
     (ids of all documents before it), ``n_tokens`` and ``ids_crc32``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = fs.FileSystem.from_uri(arrow_address(folder))
         for batch in batches:
             for row in batch.to_pylist():
                 with store.open_input_file(f"{root}/{row['file']}") as file:

@@ -293,6 +293,11 @@ def test_members_of_two_groups_meet(spark, monkeypatch, block_bytes):
     assert all(any(pair <= task for task in tasks.values()) for pair in ({1, 4}, {2, 3}, {2, 4}))
 
 
+def test_addresses_of_id_files():
+    assert id_files.arrow_address("s3a://bucket/ids") == "s3://bucket/ids"
+    assert id_files.arrow_address("file:/work/s3a://ids") == "file:/work/s3a://ids"
+
+
 def test_near_vectors(spark):
     random = np.random.default_rng(4)
     base = random.normal(size=(40, 16))
