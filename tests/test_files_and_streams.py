@@ -249,3 +249,19 @@ def test_corrected_revenue_in_any_order_of_arrival(spark, tmp_path):
         got = {str(r.day): (r.sales, r.revenue) for r in corrected_revenue(spark, str(base / "days")).collect()}
         assert got == {"2023-01-02": (3, pytest.approx(25.7, abs=1e-6)), "2023-01-03": (1, None), "None": (1, 1.0)}
         assert spark.read.parquet(str(base / "days")).select("batch_id").distinct().count() == 3
+
+
+def test_corrected_revenue_keeps_its_state_in_few_partitions(spark, tmp_path):
+    rows = spark.createDataFrame([("c1", 1.0, "2023-01-01", "f1")], "transaction_id string, amount float, ts string, batch_file string")
+    write_json_lines(rows, str(tmp_path / "in"))
+    stream = sales_stream(spark, str(tmp_path / "in"), CORRECTION_SCHEMA)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        query = start_corrected_revenue(stream, str(tmp_path / "days"), str(tmp_path / "state"), available_now=True)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 32
+    assert [tuple(r)[1:] for r in corrected_revenue(spark, str(tmp_path / "days")).collect()] == [(1, 1.0)]
