@@ -347,21 +347,25 @@ def repeat_buyer_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per region name and month: buyers, buyers who had bought in an earlier
     month (in any region), and their share.
 
-    Sales are first reduced to distinct (customer, region, month) triples; a
-    customer's first month is a window over those, so the sales are read once.
+    Sales are first reduced to distinct (customer, region name, month) triples,
+    so that each is one buyer and plain counts do; a customer's first month is a
+    window over those, so the sales are read once.
     """
     sales = _sales(spark, root).where(F.col("customer_id").isNotNull() & F.col("ts").isNotNull())
-    visits = sales.select("customer_id", "region_id", month_start("ts").alias("month")).distinct()
-    first = F.min("month").over(Window.partitionBy("customer_id"))
     regions = broadcast_if_small(load(spark, root, "regions").select("region_id", "region_name"))
-    returning = F.when(F.col("_first") < F.col("month"), F.col("customer_id"))
+    visits = (
+        sales.select("customer_id", "region_id", month_start("ts").alias("month"))
+        .join(regions, "region_id", "left")
+        .select("customer_id", "region_name", "month")
+        .distinct()
+    )
+    first = F.min("month").over(Window.partitionBy("customer_id"))
     return (
         visits.withColumn("_first", first)
-        .join(regions, "region_id", "left")
         .groupBy("region_name", "month")
         .agg(
-            F.count_distinct("customer_id").alias("buyers"),
-            F.count_distinct(returning).alias("repeat_buyers"),
+            F.count(F.lit(1)).alias("buyers"),
+            F.count_if(F.col("_first") < F.col("month")).alias("repeat_buyers"),
         )
         .withColumn("repeat_share", F.col("repeat_buyers") / F.col("buyers"))
     )

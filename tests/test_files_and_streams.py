@@ -265,3 +265,8 @@ def test_corrected_revenue_keeps_its_state_in_few_partitions(spark, tmp_path):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 32
     assert [tuple(r)[1:] for r in corrected_revenue(spark, str(tmp_path / "days")).collect()] == [(1, 1.0)]
+
+
+def test_repeat_buyers_are_counted_without_copies_of_the_visits(spark):
+    plan = sales.repeat_buyer_rate(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
