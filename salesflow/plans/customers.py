@@ -29,30 +29,59 @@ FROM j QUALIFY rank <= 5
 """
 
 
-def companions(sales: DataFrame, k: int = 5) -> DataFrame:
+# Buyers from which a product is counted in many tasks, pairs of products for one
+# task, and products for which one task sends a customer's basket.
+POPULAR_BUYERS = 100_000
+TASK_PAIRS = 1_000_000
+BASKET_SLICE = 1_000
+
+
+def _shared(bought: DataFrame) -> DataFrame:
+    """Customers in common for each product and every other one in its buyers' baskets."""
+    pairs = bought.select("product_id", F.explode("basket").alias("companion_id"))
+    return (
+        pairs.where(F.col("product_id") != F.col("companion_id"))
+        .groupBy("product_id", "companion_id")
+        .agg(F.count(F.lit(1)).alias("shared_customers"))
+    )
+
+
+def companions(sales: DataFrame, k: int = 5, popular_buyers: int = POPULAR_BUYERS) -> DataFrame:
     """For each product the ``k`` others whose buyers are most nearly the same.
 
     Similarity is the share of customers who bought both among those who bought
-    either.  Products meet at their common customers, so the buyers of a product
-    that everyone has are never in one place; pairs are counted before they are
-    shuffled, each once for both directions, and only the best ``k`` of a product
-    leave a task.  A customer with very many products is split by adaptive execution.
+    either.  The whole baskets of a product's buyers are sent to one task, which
+    counts the companions there, so pairs, of which there are many more than
+    sales, aren't shuffled (unless the products are too many for a broadcast of
+    their numbers of buyers).  Products with more than ``popular_buyers`` buyers
+    are counted where the baskets lie and only their sums are shuffled, so no task
+    holds all buyers of a product that everyone has.
     """
-    baskets = written_once(sales.where(F.col("customer_id").isNotNull()).select("customer_id", "product_id").distinct(), "baskets")
-    buyers = written_once(baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers")), "buyers")
-    sized = baskets.join(broadcast_if_small(buyers), "product_id").select("customer_id", F.struct("product_id", "buyers").alias("item"))
-    other = sized.select("customer_id", F.col("item").alias("other"))
-    pairs = (
-        sized.join(other, "customer_id")
-        .where(F.col("item.product_id") < F.col("other.product_id"))
-        .groupBy("item.product_id", "item.buyers", F.col("other.product_id").alias("companion_id"), F.col("other.buyers").alias("others"))
-        .agg(F.count(F.lit(1)).alias("shared_customers"))
+    bought = sales.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+    baskets = written_once(bought.agg(F.collect_set("product_id").alias("basket")), "baskets")
+    sold = baskets.select(F.explode("basket").alias("product_id"))
+    buyers = written_once(sold.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers")), "buyers")
+    popular = F.broadcast(buyers.where(F.col("buyers") > popular_buyers).select("product_id"))
+    held = F.size("basket").cast("long")
+    tasks = (baskets.agg(F.sum(held * (held - 1))).first()[0] or 0) // TASK_PAIRS + 1
+    # A basket is sent once for each of its products: a task gets few baskets, and
+    # one slice of a very large one, so that it needn't spill.
+    starts = F.sequence(F.lit(1), F.greatest(F.size("basket"), F.lit(1)), F.lit(BASKET_SLICE))
+    dealt = baskets.withColumn("start", F.explode(starts)).repartition(tasks // 16 + 1, "customer_id", "start")
+    each = dealt.select(F.explode(F.slice("basket", F.col("start"), BASKET_SLICE)).alias("product_id"), "basket")
+    others = each.join(popular, "product_id", "left_anti").repartition(tasks, "product_id")
+    shared = _shared(others).unionByName(_shared(each.join(popular, "product_id", "left_semi")))
+    sizes = broadcast_if_small(buyers)
+    sized = shared.join(sizes, "product_id").join(
+        sizes.select(F.col("product_id").alias("companion_id"), F.col("buyers").alias("others")), "companion_id"
     )
     similarity = F.col("shared_customers") / (F.col("buyers") + F.col("others") - F.col("shared_customers"))
-    ways = [F.struct(F.col(a).alias("product_id"), F.col(b).alias("companion_id")) for a, b in (("product_id", "companion_id"), ("companion_id", "product_id"))]
-    directed = pairs.select(F.explode(F.array(*ways)).alias("way"), "shared_customers", similarity.alias("similarity"))
     rank = F.row_number().over(Window.partitionBy("product_id").orderBy(F.col("similarity").desc(), "companion_id"))
-    return directed.select("way.*", "shared_customers", "similarity").withColumn("rank", rank).where(F.col("rank") <= k)
+    return (
+        sized.select("product_id", "companion_id", "shared_customers", similarity.alias("similarity"))
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= k)
+    )
 
 
 def products_bought_together(spark: SparkSession, root: str, k: int = 5) -> DataFrame:

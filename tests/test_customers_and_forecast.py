@@ -2,6 +2,7 @@
 side tables of loading jobs."""
 
 import datetime
+import re
 
 import numpy as np
 import pandas as pd
@@ -140,3 +141,27 @@ def test_weighted_draws_of_many_values(spark):
     assert (abs(shares.drop("v7") - 1 / 140) < 0.004).all()
     none = synthetic.draw_weighted(spark.range(3), values.where("name IS NULL"), "name", seed=1)
     assert [r.name for r in none.collect()] == [None] * 3
+
+
+@pytest.mark.parametrize("popular_buyers", [0, 6, 100_000])
+def test_companions_of_products_with_many_and_few_buyers(spark, monkeypatch, popular_buyers):
+    monkeypatch.setattr(customers, "BASKET_SLICE", 3)
+    # Made-up sales: everyone has product 1, each other product has a fifth of the customers or fewer.
+    bought = {(c, p) for c in range(30) for p in (1, 2 + c % 5, 7 + c % 7, 14 + c * c % 11)}
+    sales = spark.createDataFrame([*bought, *list(bought)[:20], (None, 1), (None, 2), (99, None)], "customer_id long, product_id long")
+    buyers = {p: {c for c, q in bought if q == p} for _, p in bought}
+    expected = set()
+    for p, own in buyers.items():
+        near = sorted((-len(own & b) / len(own | b), q, len(own & b)) for q, b in buyers.items() if q != p and own & b)
+        expected |= {(p, q, shared, -similarity, place) for place, (similarity, q, shared) in enumerate(near[:5], 1)}
+    assert {tuple(r) for r in customers.companions(sales, popular_buyers=popular_buyers).collect()} == expected
+
+
+def test_companions_are_counted_where_the_buyers_of_a_product_meet(spark, monkeypatch):
+    monkeypatch.setattr(customers, "TASK_PAIRS", 1)
+    sales = spark.createDataFrame([(1, 1), (1, 2), (2, 1)], "customer_id long, product_id long")
+    found = customers.companions(sales)
+    assert {tuple(r) for r in found.collect()} == {(1, 2, 1, 0.5, 1), (2, 1, 1, 0.5, 1)}
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    shuffled_by = re.findall(r"Exchange hashpartitioning\((.*?)\), ", plan)
+    assert shuffled_by and all(keys.startswith(("product_id#", "customer_id#")) and keys.count("#") == 1 for keys in shuffled_by)
