@@ -22,7 +22,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesflow.llm.batches import as_binary, buffers, slices, spread, stored
+from salesflow.llm.batches import as_binary, buffers, slices
 from salesflow.llm.groups import by_group
 from salesflow.llm.words import STEP, VALUES, mix, powers, span_hashes
 from salesflow.sources import load
@@ -209,13 +209,17 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     count, and all are judged on the input.  A null text is empty.  Ids are only
     passed on, so they may be null or repeat.
 
-    Equal texts are handled once.  A bucket with more than 10,000 rows, be they
-    from many texts or one, is dealt into blocks.  Hashes of their different strings, spread over all
-    tasks, then show which occur in several blocks.
+    Equal texts are handled once.  The texts are shuffled once, and all steps read
+    that copy, so that its disk space isn't needed for each.  A bucket with more
+    than 10,000 rows, be they from many texts or one, is dealt into blocks.
+    Hashes of their different strings, spread over all tasks, then show which
+    occur in several blocks.
     """
     value = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(doc_id).alias("doc_id"), value.alias("text"))
     key = [F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b")]
+    # Each use below takes all columns: Spark would shuffle the texts again for one with fewer.
+    texts = rows.select(*key, "text").groupBy("a", "b").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
 
     def list_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -227,27 +231,18 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                     [batch.column(0).take(source), batch.column(1).take(source), sample, times], ["a", "b", "sample", "times"]
                 )
 
-    listed = spread(rows.where(F.octet_length("text") >= LENGTH).select(*key, "text")).mapInArrow(
-        list_samples, "a bigint, b bigint, sample bigint, times bigint"
-    )
-    repeated = (
-        listed.groupBy("sample")
-        .agg(F.min("a").alias("low"), F.max("a").alias("high"), F.max("times").alias("times"), F.sum("times").alias("n"))
-        .where((F.col("low") < F.col("high")) | (F.col("times") > 1))
-        .select("sample", F.ceil(F.col("n") / BUCKET_ROWS).alias("blocks"))
-    )
+    listed = texts.where(F.octet_length("text") >= LENGTH).mapInArrow(list_samples, "a bigint, b bigint, sample bigint, times bigint")
     wanted = (
-        listed.select("a", "b", "sample").join(repeated, "sample").groupBy("a", "b")
-        .agg(F.collect_set(F.struct("sample", "blocks")).alias("wanted"))
+        listed.withColumn("n", F.sum("times").over(Window.partitionBy("sample"))).where(F.col("n") > 1)
+        .groupBy("a", "b").agg(F.collect_list(F.struct("sample", F.ceil(F.col("n") / BUCKET_ROWS).alias("blocks"))).alias("wanted"))
     )
-    texts = rows.select(*key, "text").groupBy("a", "b").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 data = np.frombuffer(as_binary(batch.column(2).slice(k, 1))[0].as_py(), np.uint8)
                 sample, place, first, many = samples(data)
-                wish = batch.column(3)[k].values
+                wish = batch.column(4)[k].values
                 known = wish.field("sample").to_numpy()
                 order = np.argsort(known)
                 at = order[np.minimum(np.searchsorted(known[order], sample), len(known) - 1)]
@@ -278,14 +273,18 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                 )
 
     fields = "a bigint, b bigint, sample bigint, start bigint, before bigint, many bigint, text binary, blocks bigint, block bigint"
-    strings = texts.select("a", "b", "text").join(wanted, ["a", "b"]).mapInArrow(cut, fields)
-    found = by_group(strings, ["sample", "block"]).mapInArrow(_compare, FOUND)
-    found = stored(found.where((F.size("strings") > 0) | (F.size("spans") > 0)), "repeats")
-    strings = found.select("a", "b", F.explode("strings").alias("s")).select("a", "b", "s.*")
-    across = strings.withColumn("n", F.count("*").over(Window.partitionBy("x", "y"))).where((F.col("n") > 1) & F.col("start").isNotNull())
-    across = across.select("a", "b", F.array(F.struct("start", (F.col("start") + LENGTH).alias("end"))).alias("spans"))
-    spans = found.where(F.size("spans") > 0).select("a", "b", "spans").union(across)
-    spans = spans.groupBy("a", "b").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    pieces = texts.join(wanted, ["a", "b"]).mapInArrow(cut, fields)
+    found = by_group(pieces, ["sample", "block"]).mapInArrow(_compare, FOUND)
+    # Spans are settled; strings, without an end, only repeat if several blocks have them.  Both take the
+    # same way, so that no bucket is stored or compared twice.  Text and start spread the spans over all tasks.
+    settled = F.transform("spans", lambda s: F.struct(F.col("a").alias("x"), s.start.alias("y"), s.start.alias("start"), s.end.alias("end")))
+    unsettled = F.transform("strings", lambda s: s.withField("end", F.lit(None).cast("long")))
+    parts = found.select("a", "b", F.explode(F.concat(settled, unsettled)).alias("s")).select("a", "b", "s.*")
+    parts = parts.withColumn("n", F.count("*").over(Window.partitionBy("x", "y", "end")))
+    spans = (
+        parts.where(F.col("end").isNotNull() | ((F.col("n") > 1) & F.col("start").isNotNull()))
+        .groupBy("a", "b").agg(F.collect_list(F.struct("start", F.coalesce("end", F.col("start") + LENGTH).alias("end"))).alias("spans"))
+    )
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -311,7 +310,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
                 )
             yield pa.RecordBatch.from_pylist(out, schema=REMOVED)
 
-    results = texts.select("a", "b", "text", "copies").join(spans, ["a", "b"], "left").mapInArrow(
+    results = texts.join(spans, ["a", "b"], "left").mapInArrow(
         remove, "a bigint, b bigint, n_bytes bigint, n_removed bigint, spans array<struct<start:bigint,end:bigint>>, kept_sha256 string"
     )
     return rows.select("doc_id", *key).join(results, ["a", "b"]).select("doc_id", "n_bytes", "n_removed", "spans", "kept_sha256")

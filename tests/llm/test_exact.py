@@ -4,7 +4,9 @@ import collections
 import hashlib
 import itertools
 import os
+import pathlib
 import random
+import string
 import zlib
 
 import numpy as np
@@ -80,6 +82,21 @@ def test_a_text_that_repeats_itself_is_dealt_into_blocks(spark, monkeypatch):
     assert 1 < sizes.value < 100
 
 
+def test_repeated_substrings_shuffle_the_texts_once(spark):
+    # Random letters made up for the test: they hardly compress, so files show how often they were written.
+    make = random.Random(7)
+    rows = [(k, "".join(make.choices(string.ascii_letters + string.digits, k=4000))) for k in range(2000)]
+    rows += [(2000 + k, rows[k][1][:1000] + rows[k + 1][1][:1000]) for k in range(100)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    shuffled = lambda: {p: p.stat().st_size for f in folders for p in pathlib.Path(f).rglob("shuffle_*.data")}
+    before = shuffled()
+    assert suffix_repeats.without_repeats(docs).where("n_removed > 0").count() == 201
+    written = sum(size for path, size in shuffled().items() if path not in before)
+    size = sum(len(text) for _, text in rows)
+    assert 0.7 * size < written < 1.7 * size
+
+
 class Largest(AccumulatorParam):
     def zero(self, value):
         return 0
